@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ordersmith import schemas
+from ordersmith.sources import files
 
 TABLE_SCHEMAS = {
     "order_messages": schemas.ORDER_MESSAGES,
@@ -61,7 +62,7 @@ def read_stream(
     reader = spark.readStream.schema(_nullable(schema))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(files.stream_source_path(spark, path))
 
 
 def read_order_message_stream(
