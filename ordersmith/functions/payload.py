@@ -91,11 +91,15 @@ def is_string(v: Column) -> Column:
     return json_type(v) == F.lit("STRING")
 
 
-def is_number(v: Column) -> Column:
-    t = json_type(v)
+def is_number_type(t: Column) -> Column:
+    """Whether a type name from ``json_type`` is a JSON number."""
     return t.isin("BIGINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
 
 
+def is_number(v: Column) -> Column:
+    return is_number_type(json_type(v))
+
+
 def as_bigint(v: Column) -> Column:
     return F.variant_get(v, "$", "bigint")
 

@@ -180,6 +180,7 @@ def _decoded() -> list[Column]:
         pl.is_present(doc["customer_name"]).alias("customer_name_present"),
         F.coalesce(item_ids, F.array().cast("array<bigint>")).alias("items_list"),
         pl.json_type(doc["customer_time"]).alias("customer_time_json_type"),
+        pl.json_type(doc["customer_name"]).alias("customer_name_json_type"),
     ]
 
 
