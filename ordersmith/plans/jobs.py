@@ -100,3 +100,29 @@ def payment_history_compaction(spark: SparkSession, tables_dir: str) -> DataFram
     tables = payment_tables(spark, config)
     compact_payment_tables(tables, config.checkpoint)
     return tables.read_all()
+
+
+def stock_item_running_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running slots and messages per item over the stock-update topic stream."""
+    from ordersmith.streaming.stock_readback import current_item_counts, run_item_running_counts
+
+    changes = run_item_running_counts(spark, table_path(tables_dir, "stock_messages"), run_dir(spark, "item_running_counts"))
+    return current_item_counts(spark, changes)
+
+
+def _windowed(name: str):
+    def run(spark: SparkSession, tables_dir: str) -> DataFrame:
+        from ordersmith.streaming import windows
+
+        return getattr(windows, name)(spark, table_path(tables_dir, "order_messages"), run_dir(spark, name))
+
+    run.__name__ = name
+    run.__doc__ = f"Streaming {name.replace('_', ' ')} over the order messages."
+    return run
+
+
+hourly_order_counts = _windowed("hourly_order_counts")
+windowed_currency_totals = _windowed("windowed_currency_totals")
+windowed_reject_rate = _windowed("windowed_reject_rate")
+streaming_order_dedup = _windowed("streaming_order_dedup")
+customer_order_sessions = _windowed("customer_order_sessions")
