@@ -132,6 +132,13 @@ def unrouted_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# What order_message_dedup returns, as SQL over the order_messages table.
+ORDER_MESSAGE_DEDUP_SQL = """
+SELECT DISTINCT message_id, publish_time, ordering_key, value
+FROM order_messages
+"""
+
+
 def order_message_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per message id, written as a table and read back."""
     messages = decode.dedup_messages(read_order_messages(spark, tables_dir))
