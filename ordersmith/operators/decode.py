@@ -63,14 +63,16 @@ ROUTED_CURRENCIES = tuple(CURRENCY_TABLES)
 def dedup_messages(messages: DataFrame, key: str = "message_id") -> DataFrame:
     """Keep one row per message id; broker redeliveries are identical copies.
 
-    Because copies agree in every column, whole-row distinct is the same as
-    one row per ``key``, and it plans as a hash aggregation with the payload in
-    the grouping key (map-side combining, no sort). Keeping "any one row per
-    key" instead would need a sort-based aggregate over the binary payload.
+    Rows are shuffled on the key alone and then made distinct: because copies
+    agree in every column, whole-row distinct equals one row per key, and the
+    distinct needs no further shuffle (hash partitioning on the key already
+    clusters all its columns). With few copies per key a map-side combine
+    would hold almost every row in its hash table for nothing; here the
+    aggregation runs only after the shuffle, on co-located copies.
     """
     if key not in messages.columns:
         raise ValueError(f"no {key} column to deduplicate on")
-    return messages.distinct()
+    return messages.repartition(F.col(key)).distinct()
 
 
 def _text_of(df: DataFrame, payload: str) -> Column:

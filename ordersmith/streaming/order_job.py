@@ -89,6 +89,9 @@ def process_orders(
         tables = payment_tables(spark, config)
         tables.create_if_missing()
         accepted = decode.accepted(classified)
+        if options.require_customer_time:
+            # The payments-only variants require the key, then drop it unread.
+            accepted = accepted.drop("customer_time")
         routed = enrich.enrich_orders(routing.route_by_currency(accepted), options)
         for table in CURRENCY_TABLES.values():
             tables.write(table, routed.where(F.col("target") == table), batch_key)
