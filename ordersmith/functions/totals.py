@@ -32,7 +32,13 @@ def round_cents(x: Column) -> Column:
 
 
 def order_total(items: Column, shipping: Column, tax: Column, *, round_total: bool, include_charges: bool) -> Column:
-    total = item_price_sum(items)
+    return finish_total(
+        item_price_sum(items), shipping, tax, round_total=round_total, include_charges=include_charges
+    )
+
+
+def finish_total(total: Column, shipping: Column, tax: Column, *, round_total: bool, include_charges: bool) -> Column:
+    """Add the charges (0 when absent) after the item sum, then round if asked."""
     if include_charges:
         total = total + F.coalesce(shipping, F.lit(0.0)) + F.coalesce(tax, F.lit(0.0))
     return round_cents(total) if round_total else total

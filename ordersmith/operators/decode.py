@@ -32,6 +32,7 @@ from pyspark.sql.types import BinaryType
 from ordersmith.functions import address as addr
 from ordersmith.functions import names
 from ordersmith.functions import payload as pl
+from ordersmith.functions import totals
 from ordersmith.options import CANONICAL, CURRENCY_TABLES, OrderOptions
 
 REASONS = (
@@ -82,8 +83,20 @@ def _text_of(df: DataFrame, payload: str) -> Column:
 
 
 def parse_payloads(messages: DataFrame, payload: str = "value") -> DataFrame:
-    """Add ``_ok`` (exactly one JSON object), ``_doc`` (its declared keys as
-    variants) and ``_items`` (order items as id/name/price variants)."""
+    """Parse each payload once and derive everything that needs to walk the
+    item list.
+
+    Adds ``_ok`` (exactly one JSON object), ``_doc`` (its declared keys as
+    variants) and the item-level results: ``_items_bad`` (an item that is not
+    an object, or a price present but null or not a number), ``_item_id_bad``
+    (an item id that is present, not null and not an integer), ``_items_typed``,
+    ``_item_ids`` and ``_item_price_sum``.
+
+    Walking the list takes higher-order functions, which Spark evaluates
+    without code generation. They are all computed inside the second
+    generator, so the classification and enrichment above it stay in
+    whole-stage code generation.
+    """
     base = [F.col(c) for c in messages.columns]
     text = messages.select(*base, _text_of(messages, payload).alias("_text"))
     wrapped = text.select(*base, F.col("_text"), pl.wrapped_parse(F.col("_text")).alias("_w"))
@@ -94,16 +107,41 @@ def parse_payloads(messages: DataFrame, payload: str = "value") -> DataFrame:
     )
     parsed = wrapped.select(*base, F.inline(F.array(document)))
     doc = F.col("_doc")
-    items = F.struct(
+    items = F.transform(pl.as_variant_array(doc["order_items"]), pl.as_item)
+
+    def integer(v: Column) -> Column:
+        return F.when(pl.is_integer(v), pl.as_bigint(v))
+
+    typed = F.transform(
+        items,
+        lambda it: F.struct(
+            integer(it["id"]).alias("id"),
+            pl.as_string(it["name"]).alias("name"),
+            pl.as_double(it["price"]).alias("price"),
+        ),
+    )
+    derived = F.struct(
         (F.coalesce(F.col("_single"), F.lit(False)) & doc.isNotNull()).alias("_ok"),
-        F.transform(pl.as_variant_array(doc["order_items"]), pl.as_item).alias("_items"),
+        (
+            F.exists(items, lambda it: it.isNull())
+            | F.exists(
+                items,
+                lambda it: pl.is_present(it["price"])
+                & (pl.is_json_null(it["price"]) | ~pl.is_number(it["price"])),
+            )
+        ).alias("_items_bad"),
+        F.exists(items, lambda it: pl.is_value(it["id"]) & ~pl.is_integer(it["id"])).alias("_item_id_bad"),
+        typed.alias("_items_typed"),
+        F.transform(F.filter(items, lambda it: pl.is_present(it["id"])), lambda it: integer(it["id"])).alias(
+            "_item_ids"
+        ),
+        totals.item_price_sum(typed).alias("_item_price_sum"),
     )
-    return parsed.select(*base, doc, F.inline(F.array(items)))
+    return parsed.select(*base, doc, F.inline(F.array(derived)))
 
 
 def _reason(options: OrderOptions) -> Column:
     doc = F.col("_doc")
-    items = F.col("_items")
     name, address, ip, currency = (doc[k] for k in ("customer_name", "order_address", "customer_ip", "order_currency"))
     order_id, order_items, ctime = doc["order_id"], doc["order_items"], doc["customer_time"]
 
@@ -119,11 +157,6 @@ def _reason(options: OrderOptions) -> Column:
     items_not_list = pl.is_present(order_items) & (
         pl.is_json_null(order_items) | pl.as_variant_array(order_items).isNull()
     )
-    bad_item = F.exists(items, lambda it: it.isNull()) | F.exists(
-        items,
-        lambda it: pl.is_present(it["price"])
-        & (pl.is_json_null(it["price"]) | ~pl.is_number(it["price"])),
-    )
     routed = pl.is_string(currency) & pl.as_string(currency).isin(*ROUTED_CURRENCIES)
     missing = ~pl.is_present(currency) | (~pl.is_present(ip) & routed)
     if options.stock_updates:
@@ -132,7 +165,7 @@ def _reason(options: OrderOptions) -> Column:
         missing = missing | (~pl.is_present(order_id) & routed)
     bad_type = (
         (pl.is_value(order_id) & ~pl.is_integer(order_id))
-        | F.exists(items, lambda it: pl.is_value(it["id"]) & ~pl.is_integer(it["id"]))
+        | F.coalesce(F.col("_item_id_bad"), F.lit(False))
         | (pl.is_value(ip) & ~pl.is_string(ip))
         | (pl.is_value(currency) & ~pl.is_string(currency))
     )
@@ -144,7 +177,7 @@ def _reason(options: OrderOptions) -> Column:
         reason.when(bad_name, F.lit("bad_name"))
         .when(~pl.is_present(address), F.lit("missing_address"))
         .when(bad_address, F.lit("bad_address"))
-        .when(items_not_list | bad_item, F.lit("bad_items"))
+        .when(items_not_list | F.coalesce(F.col("_items_bad"), F.lit(False)), F.lit("bad_items"))
         .when(missing, F.lit("missing_field"))
         .when(bad_type, F.lit("bad_type"))
     )
@@ -152,35 +185,20 @@ def _reason(options: OrderOptions) -> Column:
 
 def _decoded() -> list[Column]:
     doc = F.col("_doc")
-
-    def integer(v: Column) -> Column:
-        return F.when(pl.is_integer(v), pl.as_bigint(v))
-
-    items = F.transform(
-        F.col("_items"),
-        lambda it: F.struct(
-            integer(it["id"]).alias("id"),
-            pl.as_string(it["name"]).alias("name"),
-            pl.as_double(it["price"]).alias("price"),
-        ),
-    )
-    item_ids = F.transform(
-        F.filter(F.col("_items"), lambda it: pl.is_present(it["id"])),
-        lambda it: integer(it["id"]),
-    )
     return [
-        integer(doc["order_id"]).alias("order_id"),
+        F.when(pl.is_integer(doc["order_id"]), pl.as_bigint(doc["order_id"])).alias("order_id"),
         pl.as_string(doc["customer_name"]).alias("customer_name"),
         pl.as_string(doc["customer_ip"]).alias("customer_ip"),
         pl.as_string(doc["customer_time"]).alias("customer_time"),
         pl.as_string(doc["order_address"]).alias("order_address"),
         pl.as_string(doc["order_currency"]).alias("order_currency"),
-        items.alias("order_items"),
+        F.col("_items_typed").alias("order_items"),
         pl.as_double(doc["cost_shipping"]).alias("cost_shipping"),
         pl.as_double(doc["cost_tax"]).alias("cost_tax"),
         # What the enrichment and profiles need beyond the declared columns.
         pl.is_present(doc["customer_name"]).alias("customer_name_present"),
-        F.coalesce(item_ids, F.array().cast("array<bigint>")).alias("items_list"),
+        F.coalesce(F.col("_item_ids"), F.array().cast("array<bigint>")).alias("items_list"),
+        F.col("_item_price_sum").alias("item_price_sum"),
         pl.json_type(doc["customer_time"]).alias("customer_time_json_type"),
         pl.json_type(doc["customer_name"]).alias("customer_name_json_type"),
     ]

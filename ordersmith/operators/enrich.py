@@ -37,11 +37,19 @@ def parse_order_address(orders: DataFrame, nested: bool = False) -> DataFrame:
 
 
 def order_total(orders: DataFrame, options: OrderOptions = CANONICAL) -> DataFrame:
-    """Add cost_total: the item-price fold, optionally with charges, optionally rounded."""
+    """Add cost_total: the item-price fold, optionally with charges, optionally rounded.
+
+    Decoded orders carry the fold as ``item_price_sum`` (computed where the
+    item list is walked anyway); other inputs fold their order_items here.
+    """
+    if "item_price_sum" in orders.columns:
+        items_total = F.coalesce(F.col("item_price_sum"), F.lit(0.0))
+    else:
+        items_total = totals.item_price_sum(F.col("order_items"))
     return orders.withColumn(
         "cost_total",
-        totals.order_total(
-            F.col("order_items"),
+        totals.finish_total(
+            items_total,
             F.col("cost_shipping"),
             F.col("cost_tax"),
             round_total=options.round_total,

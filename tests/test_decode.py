@@ -269,3 +269,15 @@ def test_single_parse_in_plan(spark, odd_dir):
     assert plan.count("parseJson") == 1
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
     assert plan.count("Exchange") == 1  # only the message-id deduplication
+
+
+def test_only_item_walk_runs_without_codegen(spark, odd_dir):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = P.usd_payment_history(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    lines = [line.strip().lstrip("+- ").lstrip(":- ") for line in plan.splitlines()]
+    outside = [line.split(" ")[0] for line in lines if line and not line.startswith("*(") and not line.startswith(",")]
+    assert outside.count("Generate") == 1
+    assert not [op for op in outside if op in ("Filter", "Project")]
