@@ -64,16 +64,16 @@ ROUTED_CURRENCIES = tuple(CURRENCY_TABLES)
 def dedup_messages(messages: DataFrame, key: str = "message_id") -> DataFrame:
     """Keep one row per message id; broker redeliveries are identical copies.
 
-    Rows are shuffled on the key alone and then made distinct: because copies
-    agree in every column, whole-row distinct equals one row per key, and the
-    distinct needs no further shuffle (hash partitioning on the key already
-    clusters all its columns). With few copies per key a map-side combine
-    would hold almost every row in its hash table for nothing; here the
-    aggregation runs only after the shuffle, on co-located copies.
+    Because copies agree in every column, whole-row distinct equals one row per
+    key. It plans as a hash aggregation with a map-side combine: copies are
+    collapsed in each input split before the shuffle, so even a message
+    redelivered a huge number of times sends one row per task, not all its
+    copies to one reducer. (One row per key with ``first`` of the other columns
+    would need a sort-based aggregate over the binary payload.)
     """
     if key not in messages.columns:
         raise ValueError(f"no {key} column to deduplicate on")
-    return messages.repartition(F.col(key)).distinct()
+    return messages.distinct()
 
 
 def _text_of(df: DataFrame, payload: str) -> Column:

@@ -4,13 +4,14 @@ A version is an accepted publication of an order: a live message or an
 archived line. Archived versions are older than every live one; among
 archived lines a later (source_file, line_number) is newer; among live
 messages a later publish_time is newer, ties going to the larger message_id.
-The newest version is found per order_id with a window; an order has a handful
-of versions, so no partition of the window grows with the data.
+The newest version per order_id is an aggregation (``max_by`` over the version
+order) rather than a window: it combines map-side, so an order id published an
+enormous number of times still reaches the shuffle as one row per task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersmith.operators import enrich, routing
@@ -38,14 +39,23 @@ def archive_versions(accepted_lines: DataFrame) -> DataFrame:
     )
 
 
-def newest_first() -> list[Column]:
-    return [F.col(c).desc_nulls_last() for c in VERSION_ORDER]
+def version_order() -> Column:
+    """Larger is newer. Struct comparison goes field by field with NULL lowest:
+    live above archived, then publish_time and message_id for live messages,
+    then source_file and line_number for archived lines."""
+    return F.struct(*[F.col(c) for c in VERSION_ORDER])
+
+
+def newest_by(df: DataFrame, key: str, order: Column) -> DataFrame:
+    """One row per ``key``: the row with the largest ``order``."""
+    others = [c for c in df.columns if c != key]
+    newest = df.groupBy(key).agg(F.max_by(F.struct(*others), order).alias("_row"))
+    return newest.select(key, *[F.col("_row")[c].alias(c) for c in others])
 
 
 def newest_version(versions: DataFrame, key: str = "order_id") -> DataFrame:
     """One row per key: its newest version."""
-    w = Window.partitionBy(key).orderBy(*newest_first())
-    return versions.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
+    return newest_by(versions, key, version_order())
 
 
 def current_payment_rows(versions: DataFrame, options: OrderOptions = CANONICAL) -> DataFrame:

@@ -220,13 +220,9 @@ def stock_update_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     live = versions.live_versions(accepted_orders(spark, tables_dir))
     expected = versions.newest_version(live).select("order_id", F.col("items_list").alias("expected"))
     topic = stock.decode_stock_messages(decode.dedup_messages(read_stock_messages(spark, tables_dir)))
-    observed = (
-        topic.where("well_formed")
-        .withColumn("_rank", F.row_number().over(
-            Window.partitionBy("order_id").orderBy(F.col("publish_time").desc(), F.col("message_id").desc())
-        ))
-        .where("_rank = 1")
-        .select("order_id", F.col("items_list").alias("observed"))
+    well_formed = topic.where("well_formed").select("order_id", "publish_time", "message_id", "items_list")
+    observed = versions.newest_by(well_formed, "order_id", F.struct("publish_time", "message_id")).select(
+        "order_id", F.col("items_list").alias("observed")
     )
     both = expected.join(observed, "order_id", "full_outer")
     status = (

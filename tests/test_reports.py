@@ -167,3 +167,49 @@ def test_streams_equal_batch(spark, odd_dir):
     slots = readback.select(F.explode("items_list").alias("i")).where("i is not null").count()
     assert running.agg(F.sum("slots")).first()[0] == slots
     assert os.path.isdir(odd_dir)
+
+
+def _newest_live(accepted):
+    newest, versions = {}, collections.Counter()
+    for mid, pt, _, d in accepted:
+        oid = d.get("order_id")
+        if oid is None:
+            continue
+        versions[oid] += 1
+        if oid not in newest or (pt, mid) > newest[oid][:2]:
+            newest[oid] = (pt, mid, d)
+    return newest, versions
+
+
+def test_latest_order_version(spark, odd_dir, model_rows):
+    _, accepted = model_rows
+    newest, versions = _newest_live(accepted)
+    got = {r.order_id: (r.message_id, r.versions, r.order_currency) for r in reports.latest_order_version(spark, odd_dir).collect()}
+    assert got == {o: (mid, versions[o], d.get("order_currency")) for o, (_, mid, d) in newest.items()}
+
+
+def test_stock_update_consistency(spark, odd_dir, model_rows):
+    _, accepted = model_rows
+    newest, _ = _newest_live(accepted)
+    expected = {o: pm.item_ids(d) for o, (_, _, d) in newest.items()}
+    observed = {}
+    for r in spark.read.parquet(table_path(odd_dir, "stock_messages")).distinct().collect():
+        doc = pm.parse(bytes(r.value))
+        if doc is None or not pm._is_int(doc.get("order_id")):
+            continue
+        lst = doc.get("items_list")
+        if not (isinstance(lst, list) and all(x is None or pm._is_int(x) for x in lst)):
+            continue
+        o = doc["order_id"]
+        if o not in observed or (r.publish_time, r.message_id) > observed[o][:2]:
+            observed[o] = (r.publish_time, r.message_id, lst)
+    want = {}
+    for o in set(expected) | set(observed):
+        if o not in observed:
+            want[o] = "missing_in_topic"
+        elif o not in expected:
+            want[o] = "unknown_order"
+        else:
+            want[o] = "match" if expected[o] == observed[o][2] else "mismatch"
+    got = {r.order_id: r.status for r in reports.stock_update_consistency(spark, odd_dir).collect()}
+    assert got == want
