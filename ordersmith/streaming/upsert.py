@@ -2,18 +2,22 @@
 versions instead of appending every message.
 
 State is one table of current rows keyed by order_id, including tombstones
-(target NULL) for orders whose newest version routes nowhere. Each batch of
-versions is merged into it (newest wins), written to a new folder, and the
-catalog table is pointed at that folder in one atomic ALTER TABLE, so readers
-see the old or the new state, never a mix. The three payment tables are
-views over the state. A replayed batch merges the same versions again, which
-leaves the state unchanged.
+(target NULL) for orders whose newest version routes nowhere. It is split into
+a fixed number of hash buckets of order_id, each a partition of a catalog
+table. A batch of versions touches some buckets; only those are read, merged
+with the batch (newest wins), written to a new folder and swapped in with one
+ALTER TABLE ... PARTITION ... SET LOCATION each. The cost of a batch is
+therefore proportional to the buckets it touches, not to all orders ever seen,
+and a reader sees every bucket either before or after the batch, never half a
+bucket. The three payment tables are views over the state. A replayed batch
+merges the same versions again, which leaves the state unchanged.
 """
 
 from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
@@ -37,22 +41,29 @@ STATE = StructType(
     ]
 )
 
+DEFAULT_BUCKETS = 64
+
+
+def bucket_of(order_id, buckets: int):
+    return F.pmod(F.xxhash64(order_id), F.lit(buckets)).cast("int")
+
 
 class UpsertTables:
-    def __init__(self, spark: SparkSession, root: str, database: str):
+    def __init__(self, spark: SparkSession, root: str, database: str, buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.root = root
         self.database = database
+        self.buckets = buckets
         self.state = f"`{database}`.`payment_state`"
 
     def create_if_missing(self) -> None:
         spark = self.spark
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
-        if not spark.catalog.tableExists(f"{self.database}.payment_state"):
-            path = files.join(self.root, f"state-{uuid.uuid4().hex[:12]}")
-            spark.createDataFrame([], STATE).write.parquet(path)
-            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in STATE.fields)
-            spark.sql(f"CREATE TABLE {self.state} ({cols}) USING parquet LOCATION '{path}'")
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in STATE.fields)
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.state} ({cols}, bucket INT) USING parquet "
+            f"PARTITIONED BY (bucket) LOCATION '{files.join(self.root, 'state')}'"
+        )
         for table in CURRENCY_TABLES.values():
             spark.sql(
                 f"CREATE OR REPLACE VIEW `{self.database}`.`{table}` AS "
@@ -60,13 +71,25 @@ class UpsertTables:
             )
 
     def apply(self, incoming: DataFrame) -> None:
-        """Merge incoming current rows into the state and swap the new state in."""
+        """Merge incoming current rows into the buckets they touch and swap those in."""
         spark = self.spark
-        current = spark.table(self.state)
-        merged = versions.merge_current(current, incoming)
-        path = files.join(self.root, f"state-{uuid.uuid4().hex[:12]}")
-        merged.write.parquet(path)
-        spark.sql(f"ALTER TABLE {self.state} SET LOCATION '{path}'")
+        rows = incoming.select(*STATE.fieldNames()).withColumn("bucket", bucket_of(F.col("order_id"), self.buckets))
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            # At most `buckets` values: the list of partitions to rewrite.
+            touched = sorted(r.bucket for r in rows.select("bucket").distinct().collect())
+            if not touched:
+                return
+            current = spark.table(self.state).where(F.col("bucket").isin(touched))
+            merged = versions.newest_by(current.unionByName(rows), "order_id", versions.version_order())
+            version = files.join(self.root, f"v-{uuid.uuid4().hex[:12]}")
+            merged.write.partitionBy("bucket").parquet(version)
+        finally:
+            rows.unpersist()
+        for b in touched:
+            path = files.join(version, f"bucket={b}")
+            spark.sql(f"ALTER TABLE {self.state} ADD IF NOT EXISTS PARTITION (bucket={b}) LOCATION '{path}'")
+            spark.sql(f"ALTER TABLE {self.state} PARTITION (bucket={b}) SET LOCATION '{path}'")
         spark.catalog.refreshTable(self.state)
 
     def read_all(self) -> DataFrame:
@@ -97,9 +120,10 @@ def run_upsert(
     database: str,
     options: OrderOptions = CANONICAL,
     dedup_delay: str = "1 day",
+    buckets: int = DEFAULT_BUCKETS,
 ) -> UpsertTables:
     """Merge the archive, then stream the live messages into the state."""
-    tables = UpsertTables(spark, files.join(output_root, "tables"), database)
+    tables = UpsertTables(spark, files.join(output_root, "tables"), database, buckets)
     tables.create_if_missing()
     tables.apply(archive_rows(archive, options))
 

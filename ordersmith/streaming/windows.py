@@ -160,7 +160,13 @@ def streaming_order_dedup(spark: SparkSession, source: str, output_root: str) ->
 
 
 def customer_order_sessions(spark: SparkSession, source: str, output_root: str, gap: str = "30 minutes") -> DataFrame:
-    """Per account, sessions of messages separated by at least ``gap`` of silence."""
+    """Per account, sessions of messages separated by at least ``gap`` of silence.
+
+    Sessions are merged within each input partition before the shuffle, so one
+    very busy account reaches the state store as a few partial sessions per
+    task instead of every one of its messages.
+    """
+    spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
     messages = (
         read_order_message_stream(spark, source)
         .withWatermark("publish_time", PUBLISH_TIME_DELAY)

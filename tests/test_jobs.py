@@ -151,3 +151,46 @@ def test_dedup_against_sql(spark, odd_dir):
     con.execute(f"CREATE VIEW order_messages AS SELECT * FROM read_parquet('{os.path.join(odd_dir, 'order_messages.parquet')}')")
     assert got == con.execute(f"SELECT count(*) FROM ({P.ORDER_MESSAGE_DEDUP_SQL})").fetchone()[0]
     assert got == spark.read.parquet(os.path.join(odd_dir, "order_messages.parquet")).select("message_id").distinct().count()
+
+
+def test_upsert_whole_table_matches_model(spark, odd_dir):
+    newest = {}
+    for r in spark.read.parquet(table_path(odd_dir, "order_messages")).distinct().collect():
+        if pm.reject_reason(bytes(r.value)) is None:
+            d = pm.parse(bytes(r.value))
+            if d.get("order_id") is not None:
+                key = (1, r.publish_time, r.message_id, "", 0)
+                if d["order_id"] not in newest or key > newest[d["order_id"]][0]:
+                    newest[d["order_id"]] = (key, d)
+    for r in spark.read.parquet(table_path(odd_dir, "order_archive")).distinct().collect():
+        text = r.line.strip(" \t\r\n").lstrip("﻿").strip(" \t\r\n")
+        if text and pm.reject_reason(text) is None:
+            d = pm.parse(text)
+            if d.get("order_id") is not None:
+                key = (0, None, None, r.source_file, r.line_number)
+                old = newest.get(d["order_id"])
+                if old is None or (old[0][0] == 0 and key[3:] > old[0][3:]):
+                    newest[d["order_id"]] = (key, d)
+    want = {
+        (d["order_currency"].lower() + "_order_payment_history", oid, round(pm.item_sum(d), 2))
+        for oid, (_, d) in newest.items()
+        if d.get("order_currency") in pm.ROUTED
+    }
+    got = {(r.target, r.order_id, r.cost_total) for r in jobs.payment_history_upsert(spark, odd_dir).collect()}
+    assert got == want
+
+
+def test_upsert_replay_is_idempotent(spark, odd_dir):
+    import uuid
+
+    from ordersmith.sources.tables import read_order_messages
+    from ordersmith.streaming.upsert import UpsertTables, live_rows
+
+    tables = UpsertTables(spark, run_dir(spark, "t-upsert"), f"t_upsert_{uuid.uuid4().hex[:8]}", buckets=8)
+    tables.create_if_missing()
+    batch = live_rows(read_order_messages(spark, odd_dir).distinct())
+    tables.apply(batch)
+    once = tables.read_all()
+    first = once.count()
+    tables.apply(batch)
+    assert tables.read_all().count() == first and same_rows(tables.read_all(), once)
