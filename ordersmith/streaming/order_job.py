@@ -86,6 +86,9 @@ def process_orders(
     options = config.options
     classified = decode.classify_orders(batch, options, payload).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        if classified.isEmpty():
+            # No-data batches only advance the watermark; there is nothing to write.
+            return
         tables = payment_tables(spark, config)
         tables.create_if_missing()
         accepted = decode.accepted(classified)

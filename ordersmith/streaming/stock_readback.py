@@ -52,6 +52,8 @@ def run_stock_readback(spark: SparkSession, source: str, output_root: str) -> tu
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         decoded = stock.decode_stock_messages(batch).persist()
         try:
+            if decoded.isEmpty():
+                return
             key = f"{batch_id:012d}"
             sinks.write_batch(decoded.where("well_formed").select(*READBACK.fieldNames()), typed_path, key)
             sinks.write_batch(decoded.where(~F.col("well_formed")).select(*MALFORMED.fieldNames()), bad_path, key)

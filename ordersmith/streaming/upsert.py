@@ -41,7 +41,8 @@ STATE = StructType(
     ]
 )
 
-DEFAULT_BUCKETS = 64
+# Hash buckets of the upsert state; size so that one bucket stays a few hundred MB.
+DEFAULT_BUCKETS = 16
 
 
 def bucket_of(order_id, buckets: int):
@@ -86,10 +87,17 @@ class UpsertTables:
             merged.write.partitionBy("bucket").parquet(version)
         finally:
             rows.unpersist()
+        existing = {int(r.partition.split("=", 1)[1]) for r in spark.sql(f"SHOW PARTITIONS {self.state}").collect()}
+        new = [b for b in touched if b not in existing]
+        if new:
+            specs = " ".join(
+                f"PARTITION (bucket={b}) LOCATION '{files.join(version, f'bucket={b}')}'" for b in new
+            )
+            spark.sql(f"ALTER TABLE {self.state} ADD IF NOT EXISTS {specs}")
         for b in touched:
-            path = files.join(version, f"bucket={b}")
-            spark.sql(f"ALTER TABLE {self.state} ADD IF NOT EXISTS PARTITION (bucket={b}) LOCATION '{path}'")
-            spark.sql(f"ALTER TABLE {self.state} PARTITION (bucket={b}) SET LOCATION '{path}'")
+            if b in existing:
+                path = files.join(version, f"bucket={b}")
+                spark.sql(f"ALTER TABLE {self.state} PARTITION (bucket={b}) SET LOCATION '{path}'")
         spark.catalog.refreshTable(self.state)
 
     def read_all(self) -> DataFrame:

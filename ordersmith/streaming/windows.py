@@ -38,9 +38,19 @@ ORDER_TIME_DELAY = "4 days"
 PUBLISH_TIME_DELAY = "1 day"
 
 
+def spread_by_message(messages: DataFrame) -> DataFrame:
+    """Hash-partition messages on message_id before they are parsed.
+
+    Parsing then runs in parallel however few input splits a micro-batch has,
+    and the partitioning is exactly the one the message-id deduplication
+    state needs, so that operator adds no shuffle of its own.
+    """
+    return messages.repartition(F.col("message_id"))
+
+
 def accepted_with_event_time(messages: DataFrame, delay: str = ORDER_TIME_DELAY) -> DataFrame:
     """Accepted orders that have an event time, watermarked on it, each message once."""
-    orders = decode.accepted(decode.classify_orders(messages, CANONICAL))
+    orders = decode.accepted(decode.classify_orders(spread_by_message(messages), CANONICAL))
     timed = orders.withColumn("event_time", et.event_time(F.col("customer_time"))).where(
         F.col("event_time").isNotNull()
     )
@@ -148,7 +158,9 @@ def windowed_reject_rate(spark: SparkSession, source: str, output_root: str) ->
 def streaming_order_dedup(spark: SparkSession, source: str, output_root: str) -> DataFrame:
     """Pass each accepted order id once; re-publications within a day of
     publish time are dropped. Orders without an id are not part of this output."""
-    orders = decode.accepted(decode.classify_orders(read_order_message_stream(spark, source), CANONICAL))
+    orders = decode.accepted(
+        decode.classify_orders(spread_by_message(read_order_message_stream(spark, source)), CANONICAL)
+    )
     first = (
         orders.where(F.col("order_id").isNotNull())
         .withWatermark("publish_time", PUBLISH_TIME_DELAY)
