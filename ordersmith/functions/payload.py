@@ -23,6 +23,7 @@ SENTINEL = "#end-of-payload-7d3f61c2a9"
 
 _DOC_TYPE = "struct<" + ", ".join(f"{k}: variant" for k in ORDER_KEYS) + ">"
 _ITEM_TYPE = "struct<id: variant, name: variant, price: variant>"
+_TYPED_ITEMS = "array<struct<id: bigint, name: string, price: double>>"
 
 
 def payload_text(value: Column) -> Column:
@@ -64,6 +65,18 @@ def as_item(v: Column) -> Column:
     return F.try_variant_get(v, "$", _ITEM_TYPE)
 
 
+def as_item_array(v: Column) -> Column:
+    """Items as id/name/price variants in one cast: NULL when not an array, and
+    a NULL element for every item that is not an object (or is JSON null)."""
+    return F.try_variant_get(v, "$", f"array<{_ITEM_TYPE}>")
+
+
+def as_typed_items(v: Column) -> Column:
+    """Items as (id bigint, name string, price double) in one cast. Exact for
+    items whose id is an integer or null and whose price is a number or absent."""
+    return F.try_variant_get(v, "$", _TYPED_ITEMS)
+
+
 def json_type(v: Column) -> Column:
     """The JSON type of a scalar variant: BIGINT, DECIMAL(p,s), DOUBLE, STRING, BOOLEAN, VOID..."""
     return F.schema_of_variant(v)

@@ -32,7 +32,6 @@ from pyspark.sql.types import BinaryType
 from ordersmith.functions import address as addr
 from ordersmith.functions import names
 from ordersmith.functions import payload as pl
-from ordersmith.functions import totals
 from ordersmith.options import CANONICAL, CURRENCY_TABLES, OrderOptions
 
 REASONS = (
@@ -82,92 +81,97 @@ def _text_of(df: DataFrame, payload: str) -> Column:
     return F.col(payload)
 
 
+# Scalar keys whose JSON type the rules look at.
+TYPED_KEYS = ("order_id", "customer_name", "customer_ip", "customer_time", "order_address", "order_currency")
+
+
 def parse_payloads(messages: DataFrame, payload: str = "value") -> DataFrame:
     """Parse each payload once and derive everything that needs to walk the
     item list.
 
     Adds ``_ok`` (exactly one JSON object), ``_doc`` (its declared keys as
-    variants) and the item-level results: ``_items_bad`` (an item that is not
-    an object, or a price present but null or not a number), ``_item_id_bad``
-    (an item id that is present, not null and not an integer), ``_items_typed``,
-    ``_item_ids`` and ``_item_price_sum``.
+    variants), ``_types`` (the JSON type name of each scalar key) and the
+    item-level results: ``_items_bad`` (an item that is not an object, or a
+    price present but null or not a number), ``_item_id_bad`` (an item id that
+    is present, not null and not an integer), ``_item_ids`` and
+    ``_item_price_sum``.
 
     Walking the list takes higher-order functions, which Spark evaluates
-    without code generation. They are all computed inside the second
-    generator, so the classification and enrichment above it stay in
-    whole-stage code generation.
+    without code generation. The walk is one ``aggregate`` pass plus one
+    ``array_compact``, both inside the second generator, so the parse, the
+    classification and the enrichment around it stay in whole-stage code
+    generation.
     """
     base = [F.col(c) for c in messages.columns]
     text = messages.select(*base, _text_of(messages, payload).alias("_text"))
     wrapped = text.select(*base, F.col("_text"), pl.wrapped_parse(F.col("_text")).alias("_w"))
     w = F.col("_w")
+    doc = pl.order_document(w)
     document = F.struct(
         pl.single_value_ok(w, F.col("_text")).alias("_single"),
-        pl.order_document(w).alias("_doc"),
+        doc.alias("_doc"),
+        F.struct(*[pl.json_type(doc[k]).alias(k) for k in TYPED_KEYS]).alias("_types"),
     )
     parsed = wrapped.select(*base, F.inline(F.array(document)))
-    doc = F.col("_doc")
-    items = F.transform(pl.as_variant_array(doc["order_items"]), pl.as_item)
-
-    def integer(v: Column) -> Column:
-        return F.when(pl.is_integer(v), pl.as_bigint(v))
-
-    typed = F.transform(
-        items,
-        lambda it: F.struct(
-            integer(it["id"]).alias("id"),
-            pl.as_string(it["name"]).alias("name"),
-            pl.as_double(it["price"]).alias("price"),
-        ),
+
+    items = pl.as_item_array(F.col("_doc")["order_items"])
+    start = F.struct(
+        F.lit(False).alias("bad"), F.lit(False).alias("bad_id"), F.lit(0.0).cast("double").alias("total")
     )
+
+    def step(acc: Column, it: Column) -> Column:
+        price, item_id = it["price"], it["id"]
+        bad = it.isNull() | (pl.is_present(price) & (pl.is_json_null(price) | ~pl.is_number(price)))
+        bad_id = pl.is_value(item_id) & ~pl.is_integer(item_id)
+        return F.struct(
+            (acc["bad"] | F.coalesce(bad, F.lit(True))).alias("bad"),
+            (acc["bad_id"] | F.coalesce(bad_id, F.lit(False))).alias("bad_id"),
+            (acc["total"] + F.coalesce(pl.as_double(price), F.lit(0.0))).alias("total"),
+        )
+
+    walked = F.aggregate(items, start, step)
     derived = F.struct(
-        (F.coalesce(F.col("_single"), F.lit(False)) & doc.isNotNull()).alias("_ok"),
-        (
-            F.exists(items, lambda it: it.isNull())
-            | F.exists(
-                items,
-                lambda it: pl.is_present(it["price"])
-                & (pl.is_json_null(it["price"]) | ~pl.is_number(it["price"])),
-            )
-        ).alias("_items_bad"),
-        F.exists(items, lambda it: pl.is_value(it["id"]) & ~pl.is_integer(it["id"])).alias("_item_id_bad"),
-        typed.alias("_items_typed"),
-        F.transform(F.filter(items, lambda it: pl.is_present(it["id"])), lambda it: integer(it["id"])).alias(
-            "_item_ids"
-        ),
-        totals.item_price_sum(typed).alias("_item_price_sum"),
+        (F.coalesce(F.col("_single"), F.lit(False)) & F.col("_doc").isNotNull()).alias("_ok"),
+        walked["bad"].alias("_items_bad"),
+        walked["bad_id"].alias("_item_id_bad"),
+        F.array_compact(items["id"]).cast("array<bigint>").alias("_item_ids"),
+        F.coalesce(walked["total"], F.lit(0.0)).alias("_item_price_sum"),
     )
-    return parsed.select(*base, doc, F.inline(F.array(derived)))
+    return parsed.select(*base, "_doc", "_types", F.inline(F.array(derived)))
 
 
 def _reason(options: OrderOptions) -> Column:
     doc = F.col("_doc")
+    types = F.col("_types")
     name, address, ip, currency = (doc[k] for k in ("customer_name", "order_address", "customer_ip", "order_currency"))
     order_id, order_items, ctime = doc["order_id"], doc["order_items"], doc["customer_time"]
 
+    def is_type(key: str, name: str) -> Column:
+        return types[key] == F.lit(name)
+
     bad_name = pl.is_present(name) & (
-        pl.is_json_null(name) | ~pl.is_string(name) | ~names.has_name_space(pl.as_string(name))
+        pl.is_json_null(name) | ~is_type("customer_name", "STRING") | ~names.has_name_space(pl.as_string(name))
     )
     address_text = pl.as_string(address)
     bad_address = (
         pl.is_json_null(address)
-        | ~pl.is_string(address)
+        | ~is_type("order_address", "STRING")
         | addr.unsplittable_three_part(address_text)
     )
     items_not_list = pl.is_present(order_items) & (
         pl.is_json_null(order_items) | pl.as_variant_array(order_items).isNull()
     )
-    routed = pl.is_string(currency) & pl.as_string(currency).isin(*ROUTED_CURRENCIES)
+    routed = is_type("order_currency", "STRING") & pl.as_string(currency).isin(*ROUTED_CURRENCIES)
     missing = ~pl.is_present(currency) | (~pl.is_present(ip) & routed)
     if options.stock_updates:
         missing = missing | ~pl.is_present(order_id) | ~pl.is_present(order_items)
     else:
         missing = missing | (~pl.is_present(order_id) & routed)
     bad_type = (
-        (pl.is_value(order_id) & ~pl.is_integer(order_id))
+        (pl.is_value(order_id) & ~is_type("order_id", "BIGINT"))
         | F.coalesce(F.col("_item_id_bad"), F.lit(False))
-        | (pl.is_value(ip) & ~pl.is_string(ip))
-        | (pl.is_value(currency) & ~pl.is_string(currency))
+        | (pl.is_value(ip) & ~is_type("customer_ip", "STRING"))
+        | (pl.is_value(currency) & ~is_type("order_currency", "STRING"))
     )
 
     reason = F.when(~F.coalesce(F.col("_ok"), F.lit(False)), F.lit("bad_payload"))
@@ -185,22 +189,23 @@ def _reason(options: OrderOptions) -> Column:
 
 def _decoded() -> list[Column]:
     doc = F.col("_doc")
+    types = F.col("_types")
     return [
-        F.when(pl.is_integer(doc["order_id"]), pl.as_bigint(doc["order_id"])).alias("order_id"),
+        F.when(types["order_id"] == "BIGINT", pl.as_bigint(doc["order_id"])).alias("order_id"),
         pl.as_string(doc["customer_name"]).alias("customer_name"),
         pl.as_string(doc["customer_ip"]).alias("customer_ip"),
         pl.as_string(doc["customer_time"]).alias("customer_time"),
         pl.as_string(doc["order_address"]).alias("order_address"),
         pl.as_string(doc["order_currency"]).alias("order_currency"),
-        F.col("_items_typed").alias("order_items"),
+        pl.as_typed_items(doc["order_items"]).alias("order_items"),
         pl.as_double(doc["cost_shipping"]).alias("cost_shipping"),
         pl.as_double(doc["cost_tax"]).alias("cost_tax"),
         # What the enrichment and profiles need beyond the declared columns.
         pl.is_present(doc["customer_name"]).alias("customer_name_present"),
         F.coalesce(F.col("_item_ids"), F.array().cast("array<bigint>")).alias("items_list"),
         F.col("_item_price_sum").alias("item_price_sum"),
-        pl.json_type(doc["customer_time"]).alias("customer_time_json_type"),
-        pl.json_type(doc["customer_name"]).alias("customer_name_json_type"),
+        types["customer_time"].alias("customer_time_json_type"),
+        types["customer_name"].alias("customer_name_json_type"),
     ]
 
 
