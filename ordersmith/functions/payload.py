@@ -60,11 +60,6 @@ def as_variant_array(v: Column) -> Column:
     return F.try_variant_get(v, "$", "array<variant>")
 
 
-def as_item(v: Column) -> Column:
-    """An item object's id, name and price as variants; NULL when not an object."""
-    return F.try_variant_get(v, "$", _ITEM_TYPE)
-
-
 def as_item_array(v: Column) -> Column:
     """Items as id/name/price variants in one cast: NULL when not an array, and
     a NULL element for every item that is not an object (or is JSON null)."""

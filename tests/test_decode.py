@@ -6,7 +6,6 @@ import math
 
 import plain_model as pm
 import pytest
-from pyspark.sql import functions as F
 
 from ordersmith.plans import orders as P
 
