@@ -225,3 +225,20 @@ ITEM_PAIR_COOCCURRENCE_SQL = CLASSIFIED_MESSAGES_SQL + """
 )
 SELECT item_a, item_b, orders FROM pairs WHERE orders >= 5
 """
+
+UNROUTED_CURRENCY_SUMMARY_SQL = CLASSIFIED_MESSAGES_SQL + r"""
+SELECT order_currency, count(*) AS messages,
+       upper(regexp_replace(order_currency, '^\s+|\s+$', '', 'g')) IN ('USD', 'EUR', 'GBP') AS near_match
+FROM accepted WHERE NOT coalesce(routed_code, false)
+GROUP BY order_currency
+"""
+
+ORDER_VALUE_HISTOGRAM_SQL = CLASSIFIED_MESSAGES_SQL + """
+, totals AS (
+  SELECT order_currency AS currency,
+         CASE WHEN isfinite(item_sum) THEN CAST(printf('%.2f', item_sum) AS DOUBLE) ELSE item_sum END AS cost_total
+  FROM accepted WHERE routed_code
+)
+SELECT currency, CAST(floor(cost_total / 10.0) * 10.0 AS DOUBLE) AS bucket_low, count(*) AS orders
+FROM totals WHERE isfinite(cost_total) GROUP BY 1, 2
+"""

@@ -28,6 +28,8 @@ CASES = {
     "item_demand": (reports.item_demand, S.ITEM_DEMAND_SQL),
     "top_items": (reports.top_items, S.TOP_ITEMS_SQL),
     "item_pair_cooccurrence": (reports.item_pair_cooccurrence, S.ITEM_PAIR_COOCCURRENCE_SQL),
+    "unrouted_currency_summary": (reports.unrouted_currency_summary, S.UNROUTED_CURRENCY_SUMMARY_SQL),
+    "order_value_histogram": (reports.order_value_histogram, S.ORDER_VALUE_HISTOGRAM_SQL),
 }
 
 
