@@ -49,6 +49,9 @@ def tables(spark, tmp_path):
 
     def make(order_payloads=(), stock_payloads=(), archive_lines=(), catalog=()):
         import datetime
+        import pathlib
+
+        folder = pathlib.Path(tempfile.mkdtemp(prefix="tables-", dir=tmp_path))
 
         base = datetime.datetime(2026, 3, 2, 0, 0, 0)
         rows = []
@@ -58,7 +61,7 @@ def tables(spark, tmp_path):
             else:
                 payload, key, when = p, f"acct-{i % 3:07d}", base + datetime.timedelta(minutes=i)
             rows.append((1000 + i, when, key, payload if isinstance(payload, bytes) else payload.encode()))
-        spark.createDataFrame(rows, schemas.ORDER_MESSAGES).write.parquet(str(tmp_path / "order_messages.parquet"))
+        spark.createDataFrame(rows, schemas.ORDER_MESSAGES).write.parquet(str(folder / "order_messages.parquet"))
         srows = []
         for i, p in enumerate(stock_payloads):
             if isinstance(p, tuple):
@@ -66,13 +69,13 @@ def tables(spark, tmp_path):
             else:
                 payload, when = p, base + datetime.timedelta(minutes=i)
             srows.append((5000 + i, when, payload if isinstance(payload, bytes) else payload.encode()))
-        spark.createDataFrame(srows, schemas.STOCK_MESSAGES).write.parquet(str(tmp_path / "stock_messages.parquet"))
+        spark.createDataFrame(srows, schemas.STOCK_MESSAGES).write.parquet(str(folder / "stock_messages.parquet"))
         spark.createDataFrame(list(archive_lines), schemas.ORDER_ARCHIVE).write.parquet(
-            str(tmp_path / "order_archive.parquet")
+            str(folder / "order_archive.parquet")
         )
         spark.createDataFrame(list(catalog), schemas.ITEM_CATALOG).write.parquet(
-            str(tmp_path / "item_catalog.parquet")
+            str(folder / "item_catalog.parquet")
         )
-        return str(tmp_path)
+        return str(folder)
 
     return make
