@@ -134,7 +134,7 @@ def parse_payloads(messages: DataFrame, payload: str = "value") -> DataFrame:
         (F.coalesce(F.col("_single"), F.lit(False)) & F.col("_doc").isNotNull()).alias("_ok"),
         walked["bad"].alias("_items_bad"),
         walked["bad_id"].alias("_item_id_bad"),
-        F.array_compact(items["id"]).cast("array<bigint>").alias("_item_ids"),
+        F.array_compact(items["id"]).try_cast("array<bigint>").alias("_item_ids"),
         F.coalesce(walked["total"], F.lit(0.0)).alias("_item_price_sum"),
     )
     return parsed.select(*base, "_doc", "_types", F.inline(F.array(derived)))

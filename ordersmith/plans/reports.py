@@ -289,7 +289,10 @@ def order_value_histogram(spark: SparkSession, tables_dir: str, width: float = 1
     """Routed orders per currency and value bucket of the given width."""
     routed = _routed_with_total(spark, tables_dir)
     finite = ~F.isnan("cost_total") & (F.abs("cost_total") != F.lit(float("inf")))
-    bucket = (F.floor(F.col("cost_total") / width) * width).cast("double")
+    # floor() yields a bigint; beyond 2**53 every double is already whole, so
+    # the quotient is its own floor and no value overflows the bigint.
+    q = F.col("cost_total") / F.lit(width)
+    bucket = F.when(F.abs(q) < F.lit(float(2**53)), F.floor(q).cast("double")).otherwise(q) * F.lit(width)
     return routed.where(finite).groupBy("currency", bucket.alias("bucket_low")).agg(
         F.count(F.lit(1)).cast("bigint").alias("orders")
     )

@@ -280,3 +280,10 @@ def test_only_item_walk_runs_without_codegen(spark, odd_dir):
     outside = [line.split(" ")[0] for line in lines if line and not line.startswith("*(") and not line.startswith(",")]
     assert outside.count("Generate") == 1
     assert not [op for op in outside if op in ("Filter", "Project")]
+
+
+def test_non_numeric_ids_do_not_fail(spark, tables):
+    d = tables([order(order_items=[{"id": "abc", "price": 1.0}]), order(order_id="x7"), order(order_items=[{"id": 1e30}])])
+    got = sorted(r.reject_reason for r in P.classified_messages(spark, d).collect())
+    assert got == ["bad_type", "bad_type", "bad_type"]
+    assert P.extract_item_ids(spark, d).count() == 0

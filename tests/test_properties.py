@@ -20,7 +20,7 @@ currencies = st.sampled_from(["USD", "EUR", "GBP", "usd", " USD", "JPY", None, 7
 scalars = st.one_of(st.none(), st.integers(-5, 10**6), st.floats(-1e6, 1e6, allow_nan=False), st.text(max_size=5))
 items = st.lists(
     st.one_of(
-        st.fixed_dictionaries({}, optional={"id": st.one_of(st.integers(0, 10**8), st.none(), st.just("3")),
+        st.fixed_dictionaries({}, optional={"id": st.one_of(st.integers(0, 10**8), st.none(), st.sampled_from(["3", "abc", "1.5"]), st.floats(0, 9)),
                                             "name": st.one_of(st.text(max_size=4), st.none()),
                                             "price": st.one_of(st.floats(-100, 1000, allow_nan=False), st.integers(-5, 500),
                                                                st.none(), st.just("2.5"))}),

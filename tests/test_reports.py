@@ -213,3 +213,16 @@ def test_stock_update_consistency(spark, odd_dir, model_rows):
             want[o] = "match" if expected[o] == observed[o][2] else "mismatch"
     got = {r.order_id: r.status for r in reports.stock_update_consistency(spark, odd_dir).collect()}
     assert got == want
+
+
+def test_histogram_buckets_extreme_values(spark, tables):
+    import json
+
+    def order(price):
+        return json.dumps({"order_id": 1, "customer_name": "A B", "customer_ip": "x", "order_address": "a",
+                           "order_currency": "USD", "order_items": [{"id": 1, "price": price}]})
+
+    d = tables([order(9.99), order(10), order(-2), order(1e300), order(-1e300)])
+    got = sorted((r.bucket_low, r.orders) for r in reports.order_value_histogram(spark, d).collect())
+    want = sorted((float(10 * math.floor(x / 10)), 1) for x in (9.99, 10.0, -2.0, 1e300, -1e300))
+    assert got == want
