@@ -226,3 +226,22 @@ def test_histogram_buckets_extreme_values(spark, tables):
     got = sorted((r.bucket_low, r.orders) for r in reports.order_value_histogram(spark, d).collect())
     want = sorted((float(10 * math.floor(x / 10)), 1) for x in (9.99, 10.0, -2.0, 1e300, -1e300))
     assert got == want
+
+
+def test_models_survive_extreme_totals(spark, tables):
+    import json
+
+    # Made-up accounts and orders, some with absurd prices.
+    payloads = []
+    for i in range(60):
+        price = [5.0, 12.5, 1e300, 1e999 if i == 7 else 3.0][i % 4]
+        doc = {"order_id": i, "customer_name": "A B", "customer_ip": f"10.0.0.{i % 5}", "order_address": "1 A St, B, CC 1",
+               "order_currency": ["USD", "EUR", "GBP"][i % 3], "order_items": [{"id": i % 7, "price": price}]}
+        payloads.append((json.dumps(doc).replace("Infinity", "1e999"), f"acct-{i % 6}", None))
+    import datetime
+
+    base = datetime.datetime(2026, 3, 2)
+    d = tables([(p, k, base + datetime.timedelta(minutes=i)) for i, (p, k, _) in enumerate(payloads)])
+    clusters = analytics.customer_spend_clusters(spark, d).collect()
+    assert len(clusters) == 6 and all(r.cluster is not None for r in clusters)
+    assert analytics.order_anomaly_model(spark, d).count() == 60
