@@ -56,13 +56,22 @@ def read_item_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_stream(
-    spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    max_files_per_trigger: int | None = None,
+    fmt: str = "parquet",
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Incremental read of a Parquet folder (or file) as a stream."""
-    reader = spark.readStream.schema(_nullable(schema))
+    """Incremental read of a landed folder (or file) as a stream.
+
+    ``fmt`` and ``options`` pass through to ``spark.readStream``, so any file
+    format, or a connector whose rows carry the same columns, can feed the jobs.
+    """
+    reader = spark.readStream.format(fmt).schema(_nullable(schema)).options(**(options or {}))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(files.stream_source_path(spark, path))
+    return reader.load(files.stream_source_path(spark, path))
 
 
 def read_order_message_stream(

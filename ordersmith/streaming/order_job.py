@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +42,8 @@ class OrderJobConfig:
     database: also register the payment tables in this catalog database.
     dedup_delay: how far behind the newest publish_time a redelivery may arrive
         and still be recognised.
+    checkpoint_location: the stream's checkpoint; by default under output_root.
+        Separate streams writing into the same tables need separate checkpoints.
     """
 
     source: str
@@ -50,7 +52,7 @@ class OrderJobConfig:
     max_files_per_trigger: int | None = None
     database: str | None = None
     dedup_delay: str = "1 day"
-    extra_reject_columns: tuple[str, ...] = field(default=())
+    checkpoint_location: str | None = None
 
     @property
     def tables_root(self) -> str:
@@ -66,7 +68,7 @@ class OrderJobConfig:
 
     @property
     def checkpoint(self) -> str:
-        return files.join(self.output_root, "_checkpoint")
+        return self.checkpoint_location or files.join(self.output_root, "_checkpoint")
 
 
 def payment_tables(spark: SparkSession, config: OrderJobConfig) -> sinks.PaymentTables:

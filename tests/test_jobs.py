@@ -194,3 +194,22 @@ def test_upsert_replay_is_idempotent(spark, odd_dir):
     first = once.count()
     tables.apply(batch)
     assert tables.read_all().count() == first and same_rows(tables.read_all(), once)
+
+
+def test_new_stream_appends_to_existing_tables(spark, tables):
+    def order(i, cur):
+        return json.dumps({"order_id": i, "customer_name": "A B", "customer_ip": "x", "order_address": "a",
+                           "order_currency": cur, "order_items": []})
+
+    first = tables([order(1, "USD"), order(2, "EUR")])
+    second = tables([order(3, "USD"), order(4, "GBP")])
+    root = run_dir(spark, "t-append")
+    for d in (first, second):
+        # Two separate streams, each with its own checkpoint, into the same tables.
+        config = OrderJobConfig(source=table_path(d, "order_messages"), output_root=root,
+                                checkpoint_location=run_dir(spark, "t-append-checkpoint"))
+        run_order_job(spark, config)
+    rows = jobs.read_payment_history(spark, OrderJobConfig(source="", output_root=root))
+    assert sorted((r.target, r.order_id) for r in rows.collect()) == [
+        ("eur_order_payment_history", 2), ("gbp_order_payment_history", 4),
+        ("usd_order_payment_history", 1), ("usd_order_payment_history", 3)]
