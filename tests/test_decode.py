@@ -33,6 +33,7 @@ def order(**changes):
     return json.dumps(doc)
 
 
+# Deliberately corrupted payloads, made up for the test, with the reason each must get.
 REJECT_CASES = [
     (b"\xff", "bad_payload"),
     (b"", "bad_payload"),
