@@ -86,7 +86,15 @@ def process_orders(
 ) -> None:
     """Classify one batch of messages and write it to every sink."""
     options = config.options
-    classified = decode.classify_orders(batch, options, payload).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = decode.classify_orders(batch, options, payload)
+    # Only rejects keep their raw bytes; accepted rows drop the payload before
+    # the batch is cached, since it is usually the largest column by far.
+    raw = {payload, *reject_columns} & {"value", "line", "payload"}
+    masked = [
+        F.when(F.col("reject_reason").isNotNull(), F.col(c)).alias(c) if c in raw else F.col(c)
+        for c in classified.columns
+    ]
+    classified = classified.select(*masked).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if classified.isEmpty():
             # No-data batches only advance the watermark; there is nothing to write.
