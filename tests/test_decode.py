@@ -288,3 +288,33 @@ def test_non_numeric_ids_do_not_fail(spark, tables):
     got = sorted(r.reject_reason for r in P.classified_messages(spark, d).collect())
     assert got == ["bad_type", "bad_type", "bad_type"]
     assert P.extract_item_ids(spark, d).count() == 0
+
+
+@pytest.mark.parametrize("which", ["odd", "sf0.01"])
+def test_decoded_fields_match_model(spark, data_root, which):
+    import os
+
+    d = os.path.join(data_root, which)
+    raw = {r.message_id: bytes(r.value) for r in spark.read.parquet(os.path.join(d, "order_messages.parquet")).collect()}
+
+    def text(v):
+        if v is None:
+            return None
+        return v if isinstance(v, str) else json.dumps(v)
+
+    def num(v):
+        return None if v is None else float(v)
+
+    for r in P.decode_orders(spark, d).collect():
+        doc = pm.parse(raw[r.message_id])
+        items = doc.get("order_items")
+        want_items = None if items is None else [
+            (it.get("id"), text(it.get("name")), num(it.get("price"))) for it in items
+        ]
+        got_items = None if r.order_items is None else [(it.id, it.name, it.price) for it in r.order_items]
+        assert (r.order_id, r.customer_name, r.customer_ip, r.customer_time, r.order_address, r.order_currency) == (
+            doc.get("order_id"), doc.get("customer_name"), doc.get("customer_ip"), text(doc.get("customer_time")),
+            doc.get("order_address"), doc.get("order_currency"),
+        ), r.message_id
+        assert got_items == want_items, r.message_id
+        assert (r.cost_shipping, r.cost_tax) == (num(doc.get("cost_shipping")), num(doc.get("cost_tax")))
