@@ -2,6 +2,7 @@
 over the odd table (nulls, repeated rows, repeated keys)."""
 
 import collections
+from fractions import Fraction
 import itertools
 import math
 import os
@@ -64,16 +65,26 @@ def test_item_counts_and_pairs(spark, odd_dir, model_rows):
     assert all(abs(approx[i] - slots[i]) <= 0.001 * total for i in approx)
 
 
+def brute_force_itemsets(baskets, need):
+    """Every itemset held by at least ``need`` baskets, level by level."""
+    out = {}
+    level = {frozenset([i]) for b in baskets for i in b}
+    while level:
+        counted = {s: sum(1 for b in baskets if s <= b) for s in level}
+        frequent = {s: n for s, n in counted.items() if n >= need}
+        out.update(frequent)
+        keys = list(frequent)
+        level = {a | b for a in keys for b in keys if len(a | b) == len(a) + 1}
+    return {tuple(sorted(s)): n for s, n in out.items()}
+
+
 def test_frequent_item_sets(spark, odd_dir, model_rows):
     _, accepted = model_rows
     baskets = [frozenset(i for i in pm.item_ids(d) if i is not None) for *_, d in accepted]
     baskets = [b for b in baskets if b]
-    need = 0.01 * len(baskets)
+    need = math.ceil(Fraction(1, 100) * len(baskets))
     got = {tuple(r.items): r.orders for r in analytics.frequent_item_sets(spark, odd_dir).collect()}
-    for items, n in got.items():
-        assert n == sum(1 for b in baskets if set(items) <= b) and n >= need
-    singles = collections.Counter(i for b in baskets for i in b)
-    assert {k[0] for k in got if len(k) == 1} == {i for i, n in singles.items() if n >= need}
+    assert got == brute_force_itemsets(baskets, need)
 
 
 def test_linking_components(spark, odd_dir, model_rows):
