@@ -213,10 +213,18 @@ def classify_orders(
     messages: DataFrame, options: OrderOptions = CANONICAL, payload: str = "value"
 ) -> DataFrame:
     """Every input column, ``reject_reason`` (NULL when accepted) and the decoded
-    order fields. Decoded fields of rejected rows carry no meaning."""
+    order fields. Decoded fields of rejected rows carry no meaning.
+
+    The reason is produced by a generator of its own: a filter on it (accepted
+    or rejected rows) then reads a column instead of being pushed down as the
+    whole rule expression and evaluated a second time next to the projection.
+    """
     parsed = parse_payloads(messages, payload)
+    reasoned = parsed.select(
+        *[F.col(c) for c in parsed.columns], F.inline(F.array(F.struct(_reason(options).alias("reject_reason"))))
+    )
     keep = [F.col(c) for c in messages.columns]
-    return parsed.select(*keep, _reason(options).alias("reject_reason"), *_decoded())
+    return reasoned.select(*keep, "reject_reason", *_decoded())
 
 
 def accepted(classified: DataFrame) -> DataFrame:

@@ -279,8 +279,9 @@ def test_only_item_walk_runs_without_codegen(spark, odd_dir):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     lines = [line.strip().lstrip("+- ").lstrip(":- ") for line in plan.splitlines()]
     outside = [line.split(" ")[0] for line in lines if line and not line.startswith("*(") and not line.startswith(",")]
-    assert outside.count("Generate") == 1
+    assert outside.count("Generate") == 1  # the walk over item lists
     assert not [op for op in outside if op in ("Filter", "Project")]
+    assert plan.count("parseJson") == 1 and plan.count("schemaOfVariant(_doc") == 0
 
 
 def test_non_numeric_ids_do_not_fail(spark, tables):
