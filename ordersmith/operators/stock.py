@@ -12,9 +12,11 @@ _STOCK_DOC = "struct<order_id: variant, items_list: variant>"
 
 
 def extract_item_ids(orders: DataFrame) -> DataFrame:
-    """order_id and items_list: ids of the items that carry an id key, in order,
-    repeats and explicit nulls kept; [] for an order without items."""
-    return orders.select(*[c for c in ("message_id",) if c in orders.columns], "order_id", "items_list")
+    """order_id and items_list (with message_id when present): ids of the items
+    that carry an id key, in order, repeats and explicit nulls kept; [] for an
+    order without items."""
+    key = ["message_id"] if "message_id" in orders.columns else []
+    return orders.select(*key, "order_id", "items_list")
 
 
 def encode_stock_updates(updates: DataFrame) -> DataFrame:

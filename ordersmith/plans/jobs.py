@@ -1,19 +1,32 @@
-"""The order job and its variants run end to end over a tables directory.
+"""The order job, its variants and the streaming queries, run end to end over
+a tables directory.
 
-Each function streams the order messages through the job into a fresh output
-folder under the session's shared checkpoint folder, waits for the stream to
-consume its input, and returns the rows of the three payment tables with
-``target`` naming the table.
+Each function streams its input table through a job into a fresh output folder
+under the session's shared checkpoint folder, waits until the available input
+is consumed, and returns what the job wrote. The payment-history jobs return
+the rows of the three payment tables with ``target`` naming the table.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ordersmith.options import CANONICAL, PAYMENTS_ONLY, UNROUNDED, WITH_CHARGES, OrderOptions
 from ordersmith.session import run_dir
-from ordersmith.sources.tables import table_path
-from ordersmith.streaming.order_job import OrderJobConfig, read_payment_history, run_order_job
+from ordersmith.sources.tables import read_order_archive, table_path
+from ordersmith.streaming import windows
+from ordersmith.streaming.backfill import run_backfill
+from ordersmith.streaming.compaction import compact_payment_tables
+from ordersmith.streaming.order_job import OrderJobConfig, payment_tables, read_payment_history, run_order_job
+from ordersmith.streaming.stock_readback import (
+    current_item_counts,
+    read_typed,
+    run_item_running_counts,
+    run_stock_readback,
+)
+from ordersmith.streaming.upsert import run_upsert
 
 
 def run_job(spark: SparkSession, tables_dir: str, options: OrderOptions, name: str) -> OrderJobConfig:
@@ -50,17 +63,12 @@ def payment_history_with_charges_job(spark: SparkSession, tables_dir: str) -> Da
 
 def stock_update_readback(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed rows of the well-formed messages on the stock-update topic."""
-    from ordersmith.streaming.stock_readback import read_typed, run_stock_readback
-
     typed, _ = run_stock_readback(spark, table_path(tables_dir, "stock_messages"), run_dir(spark, "stock_readback"))
     return read_typed(spark, typed)
 
 
 def order_backfill_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archived order files through the canonical job, in one batch."""
-    from ordersmith.sources.tables import read_order_archive
-    from ordersmith.streaming.backfill import run_backfill
-
     config = OrderJobConfig(source="", output_root=run_dir(spark, "order_backfill"), options=CANONICAL)
     run_backfill(spark, read_order_archive(spark, tables_dir), config)
     return read_payment_history(spark, config)
@@ -68,11 +76,6 @@ def order_backfill_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def payment_history_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One current row per order across archive and live versions, newest wins."""
-    import uuid
-
-    from ordersmith.sources.tables import read_order_archive
-    from ordersmith.streaming.upsert import run_upsert
-
     tables = run_upsert(
         spark,
         read_order_archive(spark, tables_dir),
@@ -85,11 +88,6 @@ def payment_history_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def payment_history_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the canonical job into catalog tables, compact them, read them back."""
-    import uuid
-
-    from ordersmith.streaming.compaction import compact_payment_tables
-    from ordersmith.streaming.order_job import payment_tables
-
     config = OrderJobConfig(
         source=table_path(tables_dir, "order_messages"),
         output_root=run_dir(spark, "payment_compaction"),
@@ -104,25 +102,34 @@ def payment_history_compaction(spark: SparkSession, tables_dir: str) -> DataFram
 
 def stock_item_running_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running slots and messages per item over the stock-update topic stream."""
-    from ordersmith.streaming.stock_readback import current_item_counts, run_item_running_counts
-
-    changes = run_item_running_counts(spark, table_path(tables_dir, "stock_messages"), run_dir(spark, "item_running_counts"))
+    changes = run_item_running_counts(
+        spark, table_path(tables_dir, "stock_messages"), run_dir(spark, "item_running_counts")
+    )
     return current_item_counts(spark, changes)
 
 
-def _windowed(name: str):
-    def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-        from ordersmith.streaming import windows
+def hourly_order_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming count of accepted and routed orders per hour of order time."""
+    return windows.hourly_order_counts(spark, table_path(tables_dir, "order_messages"), run_dir(spark, "hourly"))
+
+
+def windowed_currency_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming orders and revenue per hour of order time and currency."""
+    return windows.windowed_currency_totals(
+        spark, table_path(tables_dir, "order_messages"), run_dir(spark, "currency_windows")
+    )
+
+
+def windowed_reject_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming share of rejected messages per hour of publish time."""
+    return windows.windowed_reject_rate(spark, table_path(tables_dir, "order_messages"), run_dir(spark, "reject_rate"))
 
-        return getattr(windows, name)(spark, table_path(tables_dir, "order_messages"), run_dir(spark, name))
 
-    run.__name__ = name
-    run.__doc__ = f"Streaming {name.replace('_', ' ')} over the order messages."
-    return run
+def streaming_order_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each accepted order id passed on once from the stream."""
+    return windows.streaming_order_dedup(spark, table_path(tables_dir, "order_messages"), run_dir(spark, "order_dedup"))
 
 
-hourly_order_counts = _windowed("hourly_order_counts")
-windowed_currency_totals = _windowed("windowed_currency_totals")
-windowed_reject_rate = _windowed("windowed_reject_rate")
-streaming_order_dedup = _windowed("streaming_order_dedup")
-customer_order_sessions = _windowed("customer_order_sessions")
+def customer_order_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming activity sessions per publishing account."""
+    return windows.customer_order_sessions(spark, table_path(tables_dir, "order_messages"), run_dir(spark, "sessions"))
