@@ -90,35 +90,39 @@ def select_order_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return accepted_orders(spark, tables_dir).select("message_id", "order_id", "order_items")
 
 
-def _currency(code: str):
-    def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-        orders = routing.filter_currency(accepted_orders(spark, tables_dir), code)
-        return orders.select("message_id", "publish_time", *decode.DECODED_COLUMNS)
+def _decoded_in(spark: SparkSession, tables_dir: str, code: str) -> DataFrame:
+    orders = routing.filter_currency(accepted_orders(spark, tables_dir), code)
+    return orders.select("message_id", "publish_time", *decode.DECODED_COLUMNS)
 
-    run.__name__ = f"filter_{code.lower()}"
-    run.__doc__ = f"Decoded accepted orders whose currency is exactly {code}."
-    return run
 
+def filter_usd(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded accepted orders whose currency is exactly USD."""
+    return _decoded_in(spark, tables_dir, "USD")
 
-filter_usd = _currency("USD")
-filter_eur = _currency("EUR")
-filter_gbp = _currency("GBP")
 
+def filter_eur(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded accepted orders whose currency is exactly EUR."""
+    return _decoded_in(spark, tables_dir, "EUR")
 
-def _address_shape(shape):
-    def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-        orders = accepted_orders(spark, tables_dir).where(shape(F.col("order_address")))
-        return enrich.parse_order_address(orders).select("message_id", "order_address", *ADDRESS_FIELDS)
 
-    return run
+def filter_gbp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded accepted orders whose currency is exactly GBP."""
+    return _decoded_in(spark, tables_dir, "GBP")
 
 
-parse_address_street = _address_shape(addr.is_three_part)
-parse_address_street.__name__ = "parse_address_street"
-parse_address_street.__doc__ = "Accepted three-part addresses with their five fields."
-parse_address_two_part = _address_shape(addr.is_two_part)
-parse_address_two_part.__name__ = "parse_address_two_part"
-parse_address_two_part.__doc__ = "Accepted two-part addresses with their five fields."
+def _addresses_where(spark: SparkSession, tables_dir: str, shape) -> DataFrame:
+    orders = accepted_orders(spark, tables_dir).where(shape(F.col("order_address")))
+    return enrich.parse_order_address(orders).select("message_id", "order_address", *ADDRESS_FIELDS)
+
+
+def parse_address_street(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted three-part addresses with their five fields."""
+    return _addresses_where(spark, tables_dir, addr.is_three_part)
+
+
+def parse_address_two_part(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted two-part addresses with their five fields."""
+    return _addresses_where(spark, tables_dir, addr.is_two_part)
 
 
 def parse_address_nested(spark: SparkSession, tables_dir: str) -> DataFrame:
