@@ -15,7 +15,7 @@ from ordersmith.plans.orders import accepted_orders, payment_history_rows
 from ordersmith.schemas import ADDRESS_FIELDS, ORDER_MESSAGES, PAYMENT_COLUMNS
 from ordersmith.session import run_dir
 from ordersmith.sources import files, sinks
-from ordersmith.sources.tables import read_order_message_stream, table_path
+from ordersmith.sources.tables import DEFAULT_FILES_PER_TRIGGER, read_order_message_stream, table_path
 
 
 def read_order_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,7 +60,9 @@ def read_stock_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     sinks.write_stock_updates(encoded, topic, "batch")
     out = run_dir(spark, "stock_topic_read")
     typed = (
-        spark.readStream.schema("value string").text(topic)
+        spark.readStream.schema("value string")
+        .option("maxFilesPerTrigger", DEFAULT_FILES_PER_TRIGGER)
+        .text(topic)
         .select(F.from_json("value", "order_id bigint, items_list array<bigint>").alias("m"))
         .select("m.*")
     )

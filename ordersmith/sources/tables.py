@@ -16,6 +16,10 @@ from pyspark.sql.types import StructType
 from ordersmith import schemas
 from ordersmith.sources import files
 
+# Files per micro-batch when a stream starts on a backlog: bounds the size of a
+# batch (and of its cache) while availableNow still drains the whole backlog.
+DEFAULT_FILES_PER_TRIGGER = 1000
+
 TABLE_SCHEMAS = {
     "order_messages": schemas.ORDER_MESSAGES,
     "stock_messages": schemas.STOCK_MESSAGES,
@@ -59,7 +63,7 @@ def read_stream(
     spark: SparkSession,
     path: str,
     schema: StructType,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
 ) -> DataFrame:
@@ -75,14 +79,14 @@ def read_stream(
 
 
 def read_order_message_stream(
-    spark: SparkSession, source: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, source: str, max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER
 ) -> DataFrame:
     """The order subscription as landed messages: message_id, publish_time, ordering_key, value."""
     return read_stream(spark, source, schemas.ORDER_MESSAGES, max_files_per_trigger)
 
 
 def read_stock_message_stream(
-    spark: SparkSession, source: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, source: str, max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER
 ) -> DataFrame:
     return read_stream(spark, source, schemas.STOCK_MESSAGES, max_files_per_trigger)
 

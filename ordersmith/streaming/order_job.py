@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ordersmith.operators import decode, enrich, routing, stock
 from ordersmith.options import CANONICAL, CURRENCY_TABLES, OrderOptions
 from ordersmith.sources import files, sinks
-from ordersmith.sources.tables import read_order_message_stream
+from ordersmith.sources.tables import DEFAULT_FILES_PER_TRIGGER, read_order_message_stream
 
 SinkHook = Callable[[str, str], None]
 
@@ -49,7 +49,7 @@ class OrderJobConfig:
     source: str
     output_root: str
     options: OrderOptions = CANONICAL
-    max_files_per_trigger: int | None = None
+    max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER
     database: str | None = None
     dedup_delay: str = "1 day"
     checkpoint_location: str | None = None

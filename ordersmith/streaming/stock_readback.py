@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType, Time
 from ordersmith import schemas
 from ordersmith.operators import stock
 from ordersmith.sources import files, sinks
-from ordersmith.sources.tables import read_stock_message_stream
+from ordersmith.sources.tables import DEFAULT_FILES_PER_TRIGGER, read_stock_message_stream
 
 READBACK = StructType(
     [
@@ -35,7 +35,10 @@ MALFORMED = StructType(
 
 
 def deduplicated_stock_stream(
-    spark: SparkSession, source: str, dedup_delay: str = "1 day", max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source: str,
+    dedup_delay: str = "1 day",
+    max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
 ) -> DataFrame:
     return (
         read_stock_message_stream(spark, source, max_files_per_trigger)
