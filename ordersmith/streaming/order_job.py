@@ -8,9 +8,9 @@ partition, so replaying a batch after a crash (even one that stopped between
 two sink writes) leaves every sink as if the batch ran once. The checkpoint
 records consumed input, so a restart neither loses nor repeats messages.
 
-Redelivered messages are dropped with ``dropDuplicatesWithinWatermark`` on
-message_id: copies share their publish_time, so the state for an id can be
-evicted once the publish-time watermark has passed it.
+Redelivered messages are dropped by ``streaming.dedup.drop_redeliveries``:
+state per message id under an arrival-time watermark, so no first delivery
+is ever treated as late, whatever its publish time.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from ordersmith.operators import decode, enrich, routing, stock
 from ordersmith.options import CANONICAL, CURRENCY_TABLES, OrderOptions
 from ordersmith.sources import files, sinks
 from ordersmith.sources.tables import DEFAULT_FILES_PER_TRIGGER, read_order_message_stream
+from ordersmith.streaming.dedup import drop_redeliveries
 
 SinkHook = Callable[[str, str], None]
 
@@ -40,8 +41,8 @@ class OrderJobConfig:
     output_root: folder holding the payment tables, the stock-update topic,
         the quarantine and the checkpoint.
     database: also register the payment tables in this catalog database.
-    dedup_delay: how far behind the newest publish_time a redelivery may arrive
-        and still be recognised.
+    dedup_delay: how long after the first delivery (in arrival time) a
+        redelivery is still recognised.
     checkpoint_location: the stream's checkpoint; by default under output_root.
         Separate streams writing into the same tables need separate checkpoints.
     """
@@ -151,10 +152,8 @@ def start_order_job(
     source is consumed."""
     payment_tables(spark, config).create_if_missing()
     sid = stream_id(spark, config.checkpoint)
-    messages = (
-        read_order_message_stream(spark, config.source, config.max_files_per_trigger)
-        .withWatermark("publish_time", config.dedup_delay)
-        .dropDuplicatesWithinWatermark(["message_id"])
+    messages = drop_redeliveries(
+        read_order_message_stream(spark, config.source, config.max_files_per_trigger), delay=config.dedup_delay
     )
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:

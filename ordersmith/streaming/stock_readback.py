@@ -1,7 +1,7 @@
 """Consume the stock-update topic as a stream of typed rows.
 
-Each message id counts once (redeliveries are dropped by a publish-time
-watermark); well-formed messages become (message_id, publish_time, order_id,
+Each message id counts once (redeliveries are dropped under an arrival-time
+watermark, see ``streaming.dedup``); well-formed messages become (message_id, publish_time, order_id,
 items_list) rows and malformed ones are set aside with their bytes.
 """
 
@@ -15,6 +15,7 @@ from ordersmith import schemas
 from ordersmith.operators import stock
 from ordersmith.sources import files, sinks
 from ordersmith.sources.tables import DEFAULT_FILES_PER_TRIGGER, read_stock_message_stream
+from ordersmith.streaming.dedup import drop_redeliveries
 
 READBACK = StructType(
     [
@@ -40,11 +41,7 @@ def deduplicated_stock_stream(
     dedup_delay: str = "1 day",
     max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
 ) -> DataFrame:
-    return (
-        read_stock_message_stream(spark, source, max_files_per_trigger)
-        .withWatermark("publish_time", dedup_delay)
-        .dropDuplicatesWithinWatermark(["message_id"])
-    )
+    return drop_redeliveries(read_stock_message_stream(spark, source, max_files_per_trigger), delay=dedup_delay)
 
 
 def run_stock_readback(spark: SparkSession, source: str, output_root: str) -> tuple[str, str]:

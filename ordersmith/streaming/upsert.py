@@ -28,6 +28,7 @@ from ordersmith.operators.archive import archive_candidates
 from ordersmith.options import CANONICAL, CURRENCY_TABLES, OrderOptions
 from ordersmith.sources import files
 from ordersmith.sources.tables import read_order_message_stream
+from ordersmith.streaming.dedup import drop_redeliveries
 
 STATE = StructType(
     [StructField("target", StringType())]
@@ -139,9 +140,7 @@ def run_upsert(
         tables.apply(live_rows(batch, options))
 
     query = (
-        read_order_message_stream(spark, message_source)
-        .withWatermark("publish_time", dedup_delay)
-        .dropDuplicatesWithinWatermark(["message_id"])
+        drop_redeliveries(read_order_message_stream(spark, message_source), delay=dedup_delay)
         .writeStream.option("checkpointLocation", files.join(output_root, "_checkpoint"))
         .foreachBatch(each_batch)
         .trigger(availableNow=True)

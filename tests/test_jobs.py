@@ -213,3 +213,25 @@ def test_new_stream_appends_to_existing_tables(spark, tables):
     assert sorted((r.target, r.order_id) for r in rows.collect()) == [
         ("eur_order_payment_history", 2), ("gbp_order_payment_history", 4),
         ("usd_order_payment_history", 1), ("usd_order_payment_history", 3)]
+
+
+def test_out_of_order_files_lose_nothing(spark, tables, tmp_path):
+    import datetime
+
+    def order(i):
+        return json.dumps({"order_id": i, "customer_name": "A B", "customer_ip": "x", "order_address": "a",
+                           "order_currency": "USD", "order_items": []})
+
+    t = datetime.datetime(2026, 3, 2)
+    # Made-up messages: ten dated day 5, then ten dated day 1 plus a redelivered copy of one of them.
+    newer = tables([(order(i), "k", t + datetime.timedelta(days=5, minutes=i)) for i in range(10)])
+    older = tables([(order(100 + i), "k", t + datetime.timedelta(minutes=i)) for i in range(10)])
+    landing = str(tmp_path / "landing")
+    spark.read.parquet(table_path(newer, "order_messages")).coalesce(1).write.parquet(landing + "/a")
+    older_df = spark.read.parquet(table_path(older, "order_messages"))
+    older_df.withColumn("message_id", older_df.message_id + 500).union(
+        older_df.withColumn("message_id", older_df.message_id + 500).limit(1)
+    ).coalesce(1).write.parquet(landing + "/b")
+    config = OrderJobConfig(source=landing + "/*", output_root=run_dir(spark, "t-order"), max_files_per_trigger=1)
+    run_order_job(spark, config)
+    assert jobs.read_payment_history(spark, config).count() == 20
