@@ -235,3 +235,20 @@ def test_out_of_order_files_lose_nothing(spark, tables, tmp_path):
     config = OrderJobConfig(source=landing + "/*", output_root=run_dir(spark, "t-order"), max_files_per_trigger=1)
     run_order_job(spark, config)
     assert jobs.read_payment_history(spark, config).count() == 20
+
+
+def test_redelivery_in_a_later_batch_is_dropped(spark, tables, tmp_path):
+    def order(i):
+        return json.dumps({"order_id": i, "customer_name": "A B", "customer_ip": "x", "order_address": "a",
+                           "order_currency": "GBP", "order_items": []})
+
+    d = tables([order(i) for i in range(5)])
+    messages = spark.read.parquet(table_path(d, "order_messages"))
+    landing = str(tmp_path / "landing")
+    messages.coalesce(1).write.parquet(landing + "/a")
+    # The same messages delivered again, landed after the first file (made up for the test).
+    messages.where("message_id < 1003").coalesce(1).write.parquet(landing + "/b")
+    config = OrderJobConfig(source=landing + "/*", output_root=run_dir(spark, "t-redelivery"), max_files_per_trigger=1)
+    run_order_job(spark, config)
+    assert jobs.read_payment_history(spark, config).count() == 5
+    assert read_stock_updates(spark, config).count() == 5
