@@ -252,3 +252,31 @@ def test_redelivery_in_a_later_batch_is_dropped(spark, tables, tmp_path):
     run_order_job(spark, config)
     assert jobs.read_payment_history(spark, config).count() == 5
     assert read_stock_updates(spark, config).count() == 5
+
+
+def test_stream_resumes_after_compaction(spark, tables, tmp_path):
+    import uuid
+
+    from ordersmith.streaming.compaction import compact_payment_tables
+    from ordersmith.streaming.order_job import payment_tables
+
+    def order(i, cur):
+        return json.dumps({"order_id": i, "customer_name": "A B", "customer_ip": "x", "order_address": "a",
+                           "order_currency": cur, "order_items": []})
+
+    first = tables([order(i, ["USD", "EUR", "GBP"][i % 3]) for i in range(9)])
+    later = tables([order(100 + i, "USD") for i in range(4)])
+    landing = str(tmp_path / "landing")
+    spark.read.parquet(table_path(first, "order_messages")).coalesce(1).write.parquet(landing + "/a")
+    config = OrderJobConfig(source=landing + "/*", output_root=run_dir(spark, "t-compact"),
+                            database=f"t_compact_{uuid.uuid4().hex[:8]}")
+    run_order_job(spark, config)
+    tables_ = payment_tables(spark, config)
+    compact_payment_tables(tables_, config.checkpoint)
+    assert tables_.read_all().count() == 9
+    later_rows = spark.read.parquet(table_path(later, "order_messages"))
+    later_rows.withColumn("message_id", later_rows.message_id + 50).coalesce(1).write.parquet(landing + "/b")
+    run_order_job(spark, config)
+    rows = sorted((r.target, r.order_id) for r in tables_.read_all().collect())
+    assert len(rows) == 13 and len(set(rows)) == 13
+    assert sum(1 for t, _ in rows if t == "usd_order_payment_history") == 7
