@@ -10,8 +10,8 @@ into windows of power-of-two length, which need no padding.
 
 from __future__ import annotations
 
+import base64
 import os
-import re
 import zlib
 from bisect import bisect_right, insort
 from collections.abc import Iterator
@@ -28,10 +28,8 @@ WINDOW = 1024
 #: Documents wait by length in these tiers; also the windows of a partition's end.
 TIERS = (128, 256, 512, 1024)
 END_ID = 0
-#: Waiting documents a task holds before it packs them, and text pieces whose ids it remembers
-#: before it starts anew.
-WAITING = 4096
-REMEMBERED = 200_000
+#: Waiting documents a task keeps for gaps; it packs once there are twice as many.
+WAITING = 2048
 #: Sequences of one training step; each step gets the same mix of windows.
 STEP_SEQUENCES = 64
 
@@ -41,42 +39,22 @@ PIECES = (
 )
 
 
-class PieceTokenizer:
-    """Ids of whole texts as little-endian unsigned 32-bit integers.
+#: How the byte-level vocabulary splits text before it merges bytes.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-    The vocabulary never joins text across a single space, so a text's ids are those
-    of its pieces from space to space, and frequent pieces are looked up. Texts with
-    runs of three white-space characters, or two at their end, are encoded whole.
-    """
 
-    _WHOLE = re.compile(r"\s\s(?:\s|\Z)")
+class ByteTokenizer:
+    """Ids of texts as little-endian unsigned 32-bit integers, from a file of merge ranks."""
 
     def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
-        self._ids: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        cut = [None if self._WHOLE.search(t) else t.replace(" ", "\0 ").split("\0") for t in texts]
-        for i, text in enumerate(texts):
-            if "\0" in text:
-                cut[i] = None
-        if len(self._ids) > REMEMBERED:
-            self._ids = {}
-        new = list({p for pieces in cut if pieces for p in pieces if p not in self._ids})
-        self._ids.update(zip(new, self._encode(new), strict=True))
-        known = self._ids.__getitem__
-        return [
-            b"".join(map(known, pieces)) if pieces else self._encode([text])[0]
-            for pieces, text in zip(cut, texts, strict=True)
-        ]
+        from tiktoken import Encoding
+
+        with open(path, "rb") as lines:
+            ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
+        self._encoding = Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> bytes:
+        return self._encoding.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
 
 
 class Packer:
@@ -163,17 +141,15 @@ def pack(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = PieceTokenizer(tokenizer_path)
+        tokenizer = ByteTokenizer(tokenizer_path)
         packer = Packer(TaskContext.get().partitionId() << 32)
         end = np.array([END_ID], "<u4").tobytes()
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                part = batch.iloc[at : at + 256]
-                encoded = tokenizer.encode([t or "" for t in part.text])
-                for doc_id, ids in zip(part.doc_id, encoded, strict=True):
-                    packer.add(None if pd.isna(doc_id) else int(doc_id), ids + end)
-                packer.pack(WAITING)
-                yield packer.leave()
+            for doc_id, text in zip(batch.doc_id, batch.text, strict=True):
+                packer.add(None if pd.isna(doc_id) else int(doc_id), tokenizer.encode(text or "") + end)
+                if len(packer.waiting) > 2 * WAITING:
+                    packer.pack(WAITING)
+            yield packer.leave()
         packer.pack(0)
         yield packer.leave()
 
@@ -187,4 +163,4 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(docs: DataFrame) -> DataFrame:
     """docs packed with the byte-level vocabulary of the folder in TOKENIZER_DIR."""
-    return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
