@@ -26,11 +26,11 @@ from ordersmith.llm.frames import table, written
 MIN_BYTES = 400
 #: Grams that name a string, one after the other for crowded names; a string names itself last.
 GRAMS = (64, 256, 368, 396, 400)
-#: Different segments of one name that a block may hold.
-CROWD = 2_000
-BLOCK_BYTES = 3_000_000
+#: Different segments of one name beyond which it is split.
+CROWD = 1_000
+BLOCK_BYTES = 600_000
 #: The transform is sorted by so many first bytes at once.
-KEY_BYTES = 8
+KEY_BYTES = 5
 BASE = 0x9E3779B97F4A7C15
 
 CUTS = "owner string, start int, strings int, name long, digest binary, again boolean, copies long"
@@ -91,27 +91,39 @@ def cut(text: bytes, gram: int, grams: Grams) -> Iterator[tuple[int, int, int, b
         yield start, end - start, name, xxh3_128_digest(text[start : end + MIN_BYTES - 1]), bool(again)
 
 
+def _sorted_pairs(high: np.ndarray, low: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions in order of the pairs (high, low), and where in it the pair changes.
+
+    Both have at most bits bits, as positions do. Packed into one number with the position
+    they sort several times faster than through an index.
+    """
+    if 3 * bits > 63:
+        order = np.lexsort((low, high))
+        high, low = high[order], low[order]
+        return order, np.concatenate([[True], (high[1:] != high[:-1]) | (low[1:] != low[:-1])])
+    packed = np.sort((((high << bits) | low) << bits) | np.arange(len(high)))
+    pair = packed >> bits
+    return packed & ((1 << bits) - 1), np.concatenate([[True], pair[1:] != pair[:-1]])
+
+
 def _prefix_order(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Positions in order of the MIN_BYTES bytes that follow, the text taken as a ring, and
     where in that order the first KEY_BYTES bytes change."""
     size = len(text)
-    ring = np.concatenate([text, text[:KEY_BYTES]])
-    key = np.zeros(size, np.uint64)
+    bits = max(size.bit_length(), 4 * KEY_BYTES)
+    ring = np.concatenate([text, np.resize(text, KEY_BYTES)]).astype(np.int64)
+    key = np.zeros(size, np.int64)
     for i in range(KEY_BYTES):
-        key = (key << np.uint64(8)) | ring[i : i + size]
-    known, changes = KEY_BYTES, None
-    while True:
-        order = np.argsort(key, kind="stable")
-        ordered = key[order]
-        new = np.concatenate([[True], ordered[1:] != ordered[:-1]])
-        changes = new if changes is None else changes
-        if known == MIN_BYTES:
-            return order, changes
+        key = (key << 8) | ring[i : i + size]
+    order, changes = _sorted_pairs(key >> bits, key & ((1 << bits) - 1), bits)
+    new, known = changes, KEY_BYTES
+    while known < MIN_BYTES:
         rank = np.empty(size, np.int64)
         rank[order] = np.cumsum(new) - 1
         further = min(known, MIN_BYTES - known)
-        key = rank * size + np.roll(rank, -further)
+        order, new = _sorted_pairs(rank, np.roll(rank, -further), bits)
         known += further
+    return order, changes
 
 
 def equal_prefixes(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
