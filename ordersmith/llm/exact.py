@@ -20,6 +20,8 @@ from ordersmith.llm.frames import WHITE_SPACE, rows_of, table, written
 #: Distinct digests for which one shard is meant (44 bytes each in memory).
 SHARD_DIGESTS = 200_000
 DIGEST_BYTES = 32
+#: Stands for a missing doc_id while winners are compared.
+NO_ID = (1 << 63) - 1
 #: Bits of a cascade level per digest still without a slot.
 LOAD = 2
 
@@ -127,7 +129,7 @@ def _distinct(digested: DataFrame, shards: int) -> DataFrame:
     shard = F.pmod(F.xxhash64("digest"), F.lit(shards)).cast("int")
     return (
         digested.groupBy("digest")
-        .agg(F.coalesce(F.min("doc_id"), F.lit(-1)).alias("first_id"), F.count(F.lit(1)).alias("n"))
+        .agg(F.coalesce(F.min("doc_id"), F.lit(NO_ID)).alias("first_id"), F.count(F.lit(1)).alias("n"))
         .withColumn("shard", shard)
     )
 
@@ -158,7 +160,7 @@ def mark_copies(docs: DataFrame) -> DataFrame:
     shards = rows // SHARD_DIGESTS + 1
     old = F.coalesce(F.col("doc_id") <= middle, F.lit(False))
     groups = look_up(build_index(digested.where(old), shards), digested.where(~old), shards)
-    repeated = groups.where("group_size > 1").select(F.col("digest").alias("d"), "keep_id", "group_size")
+    repeated = groups.where("group_size > 1").select(F.col("digest").alias("d"), F.expr(f"nullif(keep_id, {NO_ID})").alias("keep_id"), "group_size")
     keep = F.coalesce("keep_id", "doc_id")
     return digested.join(repeated, F.col("digest") == F.col("d"), "left").select(
         "doc_id",

@@ -124,7 +124,8 @@ class Scanner:
         return sorted(best.items())
 
     def scan(self, text: str) -> list[dict]:
-        """The best coefficient of each licence over the text, its paragraphs and lines."""
+        """The likeliest licence of the text and of each paragraph and line, with its best
+        coefficient."""
         lines = text.split("\n")
         parts = {"line": lines}
         if len(lines) > 1:
@@ -132,7 +133,7 @@ class Scanner:
         best: dict[str, tuple[float, str]] = {}
         for part, bodies in parts.items():
             for body in bodies:
-                for name, score in self.match(body):
+                for name, score in sorted(self.match(body), key=lambda m: -m[1])[:1]:
                     best[name] = max(best.get(name, (0.0, "")), (score, part))
         return [{"license": n, "coefficient": s, "part": p} for n, (s, p) in sorted(best.items())]
 
