@@ -28,7 +28,7 @@ def _ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(shared_dir(spark))
 
 
-def frequent_itemsets(spark: SparkSession, baskets: DataFrame, min_count: int, max_size: int = 64) -> DataFrame:
+def frequent_itemsets(spark: SparkSession, baskets: DataFrame, min_count: int) -> DataFrame:
     """baskets(message_id, items: distinct ids) -> (items sorted ascending, orders)."""
     _ensure_checkpoint_dir(spark)
     singles = baskets.select("message_id", F.explode("items").alias("item"))
@@ -55,7 +55,7 @@ def frequent_itemsets(spark: SparkSession, baskets: DataFrame, min_count: int, m
         .checkpoint()
     )
     k = 2
-    while not level.isEmpty() and k <= max_size:
+    while not level.isEmpty():
         found.append(level)
         k += 1
         # Candidates of size k: two frequent (k-1)-sets with the same first k-2 items.

@@ -1,27 +1,15 @@
 """Dropping broker redeliveries from a message stream.
 
-A redelivery is the same message (same id, same bytes) handed out again,
-usually minutes after the first delivery. Deduplication state is therefore
-kept per message id for a span of arrival time: each micro-batch stamps its
-rows with its start time and the watermark runs on that stamp. Arrival time
-only grows, so no first delivery is ever late and dropped, however out of
-order the publish times are; state for an id is released once ``delay`` of
-arrival time has passed.
+A redelivery is the same message (same id, same bytes) handed out again, at any later
+time. Each id passes once for the life of the checkpoint, so the deduplication state
+holds every id seen; keep it in the RocksDB state store on long-running streams.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-REDELIVERY_WINDOW = "1 day"
 
-
-def drop_redeliveries(messages: DataFrame, key: str = "message_id", delay: str = REDELIVERY_WINDOW) -> DataFrame:
-    """The stream with each ``key`` passed once within ``delay`` of arrival time."""
-    return (
-        messages.withColumn("_arrived", F.current_timestamp())
-        .withWatermark("_arrived", delay)
-        .dropDuplicatesWithinWatermark([key])
-        .drop("_arrived")
-    )
+def drop_redeliveries(messages: DataFrame, key: str = "message_id") -> DataFrame:
+    """The stream with each ``key`` passed once."""
+    return messages.dropDuplicates([key])

@@ -9,8 +9,8 @@ two sink writes) leaves every sink as if the batch ran once. The checkpoint
 records consumed input, so a restart neither loses nor repeats messages.
 
 Redelivered messages are dropped by ``streaming.dedup.drop_redeliveries``:
-state per message id under an arrival-time watermark, so no first delivery
-is ever treated as late, whatever its publish time.
+the checkpoint's state holds every message id seen, so a redelivery is
+recognised after any delay and no first delivery is treated as late.
 """
 
 from __future__ import annotations
@@ -41,8 +41,6 @@ class OrderJobConfig:
     output_root: folder holding the payment tables, the stock-update topic,
         the quarantine and the checkpoint.
     database: also register the payment tables in this catalog database.
-    dedup_delay: how long after the first delivery (in arrival time) a
-        redelivery is still recognised.
     checkpoint_location: the stream's checkpoint; by default under output_root.
         Separate streams writing into the same tables need separate checkpoints.
     """
@@ -52,7 +50,6 @@ class OrderJobConfig:
     options: OrderOptions = CANONICAL
     max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER
     database: str | None = None
-    dedup_delay: str = "1 day"
     checkpoint_location: str | None = None
 
     @property
@@ -153,7 +150,7 @@ def start_order_job(
     payment_tables(spark, config).create_if_missing()
     sid = stream_id(spark, config.checkpoint)
     messages = drop_redeliveries(
-        read_order_message_stream(spark, config.source, config.max_files_per_trigger), delay=config.dedup_delay
+        read_order_message_stream(spark, config.source, config.max_files_per_trigger)
     )
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:

@@ -1,7 +1,7 @@
 """Consume the stock-update topic as a stream of typed rows.
 
-Each message id counts once (redeliveries are dropped under an arrival-time
-watermark, see ``streaming.dedup``); well-formed messages become (message_id, publish_time, order_id,
+Each message id counts once (redeliveries are dropped,
+see ``streaming.dedup``); well-formed messages become (message_id, publish_time, order_id,
 items_list) rows and malformed ones are set aside with their bytes.
 """
 
@@ -38,10 +38,9 @@ MALFORMED = StructType(
 def deduplicated_stock_stream(
     spark: SparkSession,
     source: str,
-    dedup_delay: str = "1 day",
     max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
 ) -> DataFrame:
-    return drop_redeliveries(read_stock_message_stream(spark, source, max_files_per_trigger), delay=dedup_delay)
+    return drop_redeliveries(read_stock_message_stream(spark, source, max_files_per_trigger))
 
 
 def run_stock_readback(spark: SparkSession, source: str, output_root: str) -> tuple[str, str]:

@@ -128,7 +128,6 @@ def run_upsert(
     output_root: str,
     database: str,
     options: OrderOptions = CANONICAL,
-    dedup_delay: str = "1 day",
     buckets: int = DEFAULT_BUCKETS,
 ) -> UpsertTables:
     """Merge the archive, then stream the live messages into the state."""
@@ -140,7 +139,7 @@ def run_upsert(
         tables.apply(live_rows(batch, options))
 
     query = (
-        drop_redeliveries(read_order_message_stream(spark, message_source), delay=dedup_delay)
+        drop_redeliveries(read_order_message_stream(spark, message_source))
         .writeStream.option("checkpointLocation", files.join(output_root, "_checkpoint"))
         .foreachBatch(each_batch)
         .trigger(availableNow=True)

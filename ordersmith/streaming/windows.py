@@ -171,6 +171,9 @@ def streaming_order_dedup(spark: SparkSession, source: str, output_root: str) ->
     return spark.read.schema(first.schema).parquet(sink)
 
 
+MERGE_LOCALLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+
+
 def customer_order_sessions(spark: SparkSession, source: str, output_root: str, gap: str = "30 minutes") -> DataFrame:
     """Per account, sessions of messages separated by at least ``gap`` of silence.
 
@@ -178,20 +181,25 @@ def customer_order_sessions(spark: SparkSession, source: str, output_root: str,
     very busy account reaches the state store as a few partial sessions per
     task instead of every one of its messages.
     """
-    spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
     messages = (
         read_order_message_stream(spark, source)
         .withWatermark("publish_time", PUBLISH_TIME_DELAY)
         .dropDuplicatesWithinWatermark(["message_id"])
         .where(F.col("ordering_key").isNotNull())
     )
-    agg = messages.groupBy("ordering_key", F.session_window("publish_time", gap).alias("session")).agg(
+    agg = messages.groupBy("ordering_key", F.session_window("publish_time", f"{gap} -1 microseconds").alias("session")).agg(
         F.count(F.lit(1)).alias("messages")
     )
-    rows = finished_and_open(spark, agg, output_root)
+    before = spark.conf.get(MERGE_LOCALLY)
+    spark.conf.set(MERGE_LOCALLY, "true")
+    try:
+        rows = finished_and_open(spark, agg, output_root)
+    finally:
+        spark.conf.set(MERGE_LOCALLY, before)
+    # a silence of exactly the gap ends a session, so the window is a microsecond shorter
     return rows.select(
         "ordering_key",
         F.col("session.start").alias("session_start"),
-        F.col("session.end").alias("session_end"),
+        (F.col("session.end") + F.expr("INTERVAL 1 MICROSECOND")).alias("session_end"),
         "messages",
     )

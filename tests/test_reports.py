@@ -256,3 +256,27 @@ def test_models_survive_extreme_totals(spark, tables):
     clusters = analytics.customer_spend_clusters(spark, d).collect()
     assert len(clusters) == 6 and all(r.cluster is not None for r in clusters)
     assert analytics.order_anomaly_model(spark, d).count() == 60
+
+
+def test_silence_of_exactly_the_gap_ends_a_session(spark, tables, tmp_path):
+    # Orders made up to arrive 30 minutes, and a microsecond less, after one another.
+    import datetime
+
+    from ordersmith.streaming.windows import customer_order_sessions
+
+    at = datetime.datetime(2026, 3, 2, 10)
+    gap = datetime.timedelta(minutes=30)
+    times = [at, at + gap, at + 2 * gap - datetime.timedelta(microseconds=1)]
+    folder = tables([(f'{{"order_id": {i}}}', "acct-1", t) for i, t in enumerate(times)])
+    got = customer_order_sessions(spark, f"{folder}/order_messages.parquet", str(tmp_path / "out")).collect()
+    assert sorted(r.messages for r in got) == [1, 2]
+
+
+def test_event_time_takes_whole_texts_only(spark):
+    from pyspark.sql import functions as F
+
+    from ordersmith.functions.event_time import event_time
+
+    texts = ["2026-03-02 10:00:59", "2026-03-02 10:00:59\n", "2026-03-02 10:00:60"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(event_time(F.col("t")).isNull().alias("n"))
+    assert [r.n for r in rows.collect()] == [False, True, True]
