@@ -8,19 +8,27 @@ each value's JSON type, which a schema-driven ``from_json`` would blur.
 parsed inside a two-element array whose second element is a sentinel string.
 Trailing text, a second object or a stray bracket then either breaks the parse
 or displaces the sentinel.
+
+An object may repeat a key; the last value counts. Spark reads the setting for that when
+a plan is built, so ``with_parsed`` sets it just then. A join of a parsed frame with
+itself would build one side anew, without it: write or aggregate such a frame once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersmith.schemas import ORDER_KEYS
+from ordersmith.session import settings
 
 # Marks the end of the wrapper array. A payload that contains it is refused,
 # so no payload can close the wrapper early and still pass.
 SENTINEL = "#end-of-payload-7d3f61c2a9"
 
+# A string, a number, or what stands between them in JSON text.
+_JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"|-?[0-9][-+.0-9eE]*+|[^"0-9-]++'
+
 _DOC_TYPE = "struct<" + ", ".join(f"{k}: variant" for k in ORDER_KEYS) + ">"
 _ITEM_TYPE = "struct<id: variant, name: variant, price: variant>"
 _TYPED_ITEMS = "array<struct<id: bigint, name: string, price: double>>"
@@ -36,6 +44,12 @@ def wrapped_parse(text: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f'\n,"{SENTINEL}"]')))
 
 
+def with_parsed(df: DataFrame, text: Column, name: str) -> DataFrame:
+    """df with the wrapped parse of its text as one more column."""
+    with settings(df.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        return df.select("*", wrapped_parse(text).alias(name))
+
+
 def single_value_ok(wrapped: Column, text: Column) -> Column:
     """True when the wrapped text held exactly one JSON value and nothing more."""
     return (
@@ -55,6 +69,18 @@ def order_document(wrapped: Column) -> Column:
     return F.try_variant_get(wrapped, "$[0]", _DOC_TYPE)
 
 
+def canonical_json(v: Column) -> Column:
+    """A variant as text that is the same for equal JSON values. Numbers become their
+    double and their decimal value, which keeps long integers apart."""
+    tokens = F.regexp_extract_all(F.to_json(v), F.lit(_JSON_TOKEN), F.lit(0))
+
+    def by_value(token: Column) -> Column:
+        number = F.concat_ws("=", (token.try_cast("double") + F.lit(0.0)).cast("string"), token.try_cast("decimal(38,18)").cast("string"))
+        return F.when(token.rlike("^[-0-9]"), number).otherwise(token)
+
+    return F.array_join(F.transform(tokens, by_value), "")
+
+
 def as_variant_array(v: Column) -> Column:
     """The value as array<variant>; NULL when absent, JSON null or not an array."""
     return F.try_variant_get(v, "$", "array<variant>")

@@ -104,7 +104,7 @@ def parse_payloads(messages: DataFrame, payload: str = "value") -> DataFrame:
     """
     base = [F.col(c) for c in messages.columns]
     text = messages.select(*base, _text_of(messages, payload).alias("_text"))
-    wrapped = text.select(*base, F.col("_text"), pl.wrapped_parse(F.col("_text")).alias("_w"))
+    wrapped = pl.with_parsed(text, F.col("_text"), "_w")
     w = F.col("_w")
     doc = pl.order_document(w)
     document = F.struct(

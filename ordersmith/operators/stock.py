@@ -35,7 +35,7 @@ def decode_stock_messages(messages: DataFrame) -> DataFrame:
     """
     base = [F.col(c) for c in messages.columns]
     text = messages.select(*base, pl.payload_text(F.col("value")).alias("_text"))
-    wrapped = text.select(*base, F.col("_text"), pl.wrapped_parse(F.col("_text")).alias("_w"))
+    wrapped = pl.with_parsed(text, F.col("_text"), "_w")
     w = F.col("_w")
     doc = F.try_variant_get(w, "$[0]", _STOCK_DOC)
     ids = pl.as_variant_array(doc["items_list"])

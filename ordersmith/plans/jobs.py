@@ -19,7 +19,13 @@ from ordersmith.sources.tables import read_order_archive, table_path
 from ordersmith.streaming import windows
 from ordersmith.streaming.backfill import run_backfill
 from ordersmith.streaming.compaction import compact_payment_tables
-from ordersmith.streaming.order_job import OrderJobConfig, payment_tables, read_payment_history, run_order_job
+from ordersmith.streaming.order_job import (
+    OrderJobConfig,
+    payment_tables,
+    read_payment_history,
+    run_order_job,
+    stream_id,
+)
 from ordersmith.streaming.stock_readback import (
     current_item_counts,
     read_typed,
@@ -96,7 +102,7 @@ def payment_history_compaction(spark: SparkSession, tables_dir: str) -> DataFram
     )
     run_order_job(spark, config)
     tables = payment_tables(spark, config)
-    compact_payment_tables(tables, config.checkpoint)
+    compact_payment_tables(tables, config.checkpoint, stream_id(spark, config.checkpoint))
     return tables.read_all()
 
 

@@ -2,12 +2,16 @@
 
 Each function takes a SparkSession and the directory holding the landed tables
 and returns a DataFrame. All of them start from the same plan: read the order
-messages, keep each message id once, parse and classify the payload.
+messages, parse and classify the payload, and keep each message id once. Copies of a
+message are identical, so they are dropped last, when only the columns that a query
+needs are left to shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -19,15 +23,35 @@ from ordersmith.sources.tables import read_order_messages
 from ordersmith.session import run_dir
 
 
+def delivered_messages(spark: SparkSession, tables_dir: str, options: OrderOptions = CANONICAL) -> DataFrame:
+    """Every delivery, redelivered copies included, with reject reason and decoded fields."""
+    return decode.classify_orders(read_order_messages(spark, tables_dir), options)
+
+
+def each_once(deliveries: DataFrame, *columns: str | Column) -> DataFrame:
+    """message_id and these columns of every message (by default all but its payload)."""
+    kept = deliveries.select("message_id", *columns) if columns else deliveries.drop("value")
+    return decode.dedup_messages(kept)
+
+
 def classified_messages(
-    spark: SparkSession, tables_dir: str, options: OrderOptions = CANONICAL
+    spark: SparkSession, tables_dir: str, options: OrderOptions = CANONICAL, columns: Sequence[str | Column] = ()
 ) -> DataFrame:
     """Distinct order messages with their reject reason and decoded fields."""
-    return decode.classify_orders(decode.dedup_messages(read_order_messages(spark, tables_dir)), options)
+    return each_once(delivered_messages(spark, tables_dir, options), *columns)
 
 
-def accepted_orders(spark: SparkSession, tables_dir: str, options: OrderOptions = CANONICAL) -> DataFrame:
-    return decode.accepted(classified_messages(spark, tables_dir, options))
+def accepted_orders(
+    spark: SparkSession, tables_dir: str, options: OrderOptions = CANONICAL, columns: Sequence[str | Column] = ()
+) -> DataFrame:
+    return each_once(decode.accepted(delivered_messages(spark, tables_dir, options)), *columns)
+
+
+def routed_orders(spark: SparkSession, tables_dir: str, *columns: str | Column) -> DataFrame:
+    """Orders that reach a payment table: message_id, currency, rounded cost_total and these columns."""
+    orders = decode.accepted(delivered_messages(spark, tables_dir))
+    orders = enrich.order_total(orders.where(decode.is_routed(F.col("order_currency"))), CANONICAL)
+    return each_once(orders, F.col("order_currency").alias("currency"), "cost_total", *columns)
 
 
 def decode_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,9 +64,7 @@ def decode_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 def order_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quarantine: rejected messages with their bytes and first reason,
     written to their own folder and read back from it."""
-    rejects = decode.rejected(classified_messages(spark, tables_dir)).select(
-        "message_id", "value", "reject_reason"
-    )
+    rejects = each_once(decode.rejected(delivered_messages(spark, tables_dir)), "value", "reject_reason")
     path = run_dir(spark, "order_rejects")
     sinks.write_rejects(rejects, path)
     return sinks.read_rejects(spark, path)
@@ -88,19 +110,20 @@ def order_total_with_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_item_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stock.extract_item_ids(accepted_orders(spark, tables_dir))
+    return stock.extract_item_ids(accepted_orders(spark, tables_dir, columns=("order_id", "items_list")))
 
 
 def encode_stock_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stock.encode_stock_updates(stock.extract_item_ids(accepted_orders(spark, tables_dir)))
+    return stock.encode_stock_updates(extract_item_ids(spark, tables_dir))
 
 
 def payment_history(
     spark: SparkSession, tables_dir: str, currency: str, options: OrderOptions = CANONICAL
 ) -> DataFrame:
     """One six-column row per accepted message in exactly this currency."""
-    orders = routing.filter_currency(accepted_orders(spark, tables_dir, options), currency)
-    return enrich.project_payment_history(enrich.enrich_orders(orders, options))
+    orders = decode.accepted(delivered_messages(spark, tables_dir, options))
+    enriched = enrich.enrich_orders(routing.filter_currency(orders, currency), options)
+    return enrich.project_payment_history(each_once(enriched, *PAYMENT_COLUMNS))
 
 
 def usd_payment_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,17 +142,14 @@ def payment_history_rows(
     spark: SparkSession, tables_dir: str, options: OrderOptions = CANONICAL
 ) -> DataFrame:
     """All routed payment rows with their target table, in one pass."""
-    routed = routing.route_by_currency(accepted_orders(spark, tables_dir, options)).where(
-        F.col("target").isNotNull()
-    )
-    return enrich.enrich_orders(routed, options).select("target", *PAYMENT_COLUMNS)
+    orders = routing.route_by_currency(decode.accepted(delivered_messages(spark, tables_dir, options)))
+    routed = enrich.enrich_orders(orders.where(F.col("target").isNotNull()), options)
+    return each_once(routed, "target", *PAYMENT_COLUMNS).drop("message_id")
 
 
 def unrouted_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted orders whose currency is not exactly USD, EUR or GBP."""
-    return routing.unrouted(accepted_orders(spark, tables_dir)).select(
-        "message_id", "order_id", "order_currency"
-    )
+    return routing.unrouted(accepted_orders(spark, tables_dir, columns=("order_id", "order_currency")))
 
 
 # What order_message_dedup returns, as SQL over the order_messages table.
@@ -157,7 +177,7 @@ def routing_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
         .otherwise(F.lit("unrouted"))
     )
     counts = (
-        classified_messages(spark, tables_dir)
+        classified_messages(spark, tables_dir, columns=("reject_reason", "order_currency"))
         .groupBy(outcome.alias("outcome"))
         .agg(
             F.count(F.lit(1)).alias("messages"),
@@ -176,7 +196,7 @@ def routing_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reject_reason_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected messages per reason and their share of all distinct messages."""
-    classified = classified_messages(spark, tables_dir)
+    classified = classified_messages(spark, tables_dir, columns=("reject_reason",))
     # One row per reason plus one for accepted messages: at most nine rows,
     # so the grand total is a window over that small result.
     counts = classified.groupBy("reject_reason").agg(F.count(F.lit(1)).alias("messages"))

@@ -4,6 +4,7 @@ cluster storage (HDFS, object stores) behave like local ones."""
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -51,13 +52,16 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a one-line file; fails if it exists, so concurrent writers cannot both win."""
+    """Write a one-line file that appears whole or not at all."""
     fs, p = _fs_path(spark, path)
-    out = fs.create(p, False)
+    _, draft = _fs_path(spark, f"{path}.{uuid.uuid4().hex[:12]}")
+    out = fs.create(draft, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if not fs.rename(draft, p):
+        raise OSError(f"cannot write {path}")
 
 
 def join(root: str, *parts: str) -> str:

@@ -14,6 +14,9 @@ swap a rewritten copy in with one atomic ``ALTER TABLE ... SET LOCATION``.
 
 from __future__ import annotations
 
+import threading
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -23,6 +26,7 @@ from ordersmith.options import CURRENCY_TABLES
 from ordersmith.sources import files
 
 BATCH_KEY = "batch_key"
+_HELD: defaultdict[str, threading.RLock] = defaultdict(threading.RLock)
 
 
 def write_batch(df: DataFrame, path: str, batch_key: str, fmt: str = "parquet") -> None:
@@ -68,22 +72,35 @@ class PaymentTables:
     """The three payment-history tables of one job under ``root``.
 
     With ``database`` set, each table is also a catalog table whose location
-    is the folder currently holding its rows.
+    is the folder currently holding its rows. ``names`` gives tables other names
+    than their usual ones, which callers keep using.
     """
 
-    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, database: str | None = None, names: dict[str, str] | None = None
+    ):
         self.spark = spark
         self.root = root
         self.database = database
+        self.names = names or {}
 
     def name(self, table: str) -> str:
-        return f"`{self.database}`.`{table}`"
+        return f"`{self.database}`.`{self.names.get(table, table)}`"
+
+    def folder(self, table: str) -> str:
+        return files.join(self.root, self.names.get(table, table))
+
+    def held(self, table: str) -> threading.RLock:
+        """Held while a batch is written and while the table moves to another folder, so
+        that no batch lands in a folder just left. It binds one application: compact
+        tables in the one that writes them."""
+        return _HELD[self.folder(table)]
 
     def create_if_missing(self) -> None:
         if self.database:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
         for table in CURRENCY_TABLES.values():
-            path = files.join(self.root, table)
+            path = self.folder(table)
             ensure_folder_table(self.spark, path, schemas.PAYMENT_HISTORY)
             if self.database:
                 self.spark.sql(
@@ -93,14 +110,15 @@ class PaymentTables:
 
     def location(self, table: str) -> str:
         if not self.database:
-            return files.join(self.root, table)
+            return self.folder(table)
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}")
         return rows.where(F.col("col_name") == "Location").first()["data_type"]
 
     def write(self, table: str, rows: DataFrame, batch_key: str) -> None:
-        write_batch(rows.select(*schemas.PAYMENT_COLUMNS), self.location(table), batch_key)
-        if self.database:
-            self.spark.catalog.refreshTable(self.name(table))
+        with self.held(table):
+            write_batch(rows.select(*schemas.PAYMENT_COLUMNS), self.location(table), batch_key)
+            if self.database:
+                self.spark.catalog.refreshTable(self.name(table))
 
     def read(self, table: str) -> DataFrame:
         if self.database:

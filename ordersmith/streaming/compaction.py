@@ -3,12 +3,12 @@
 Streaming appends leave many small files, one set per micro-batch. Compaction
 rewrites a table's rows into a few files sized near ``target_file_bytes`` in
 a new folder and points the catalog table at it in one ALTER TABLE, so a
-reader sees either the old or the new version. The checkpoint is not touched;
-later micro-batches append beside the compacted rows in the new folder.
+reader sees either the old or the new version.
 
-A batch that wrote but did not commit would be replayed into the new folder
-after compaction and duplicate its rows, so compaction refuses to run while
-the checkpoint shows an uncommitted batch.
+The stream may go on meanwhile. Only batches that its checkpoint has committed are
+merged, since those are never replayed. All others move to the new folder as they are,
+the ones that arrived during the rewrite included, and a replay replaces them there.
+Writers wait for that last, short step (see ``PaymentTables.held``).
 """
 
 from __future__ import annotations
@@ -16,42 +16,64 @@ from __future__ import annotations
 import math
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StringType, StructType
 
-from ordersmith.sources import files, sinks
+from ordersmith import schemas
 from ordersmith.options import CURRENCY_TABLES
+from ordersmith.sources import files, sinks
 
 DEFAULT_TARGET_FILE_BYTES = 256 * 1024 * 1024
+MERGED = "compacted-"
+
+
+def committed_batches(tables: sinks.PaymentTables, checkpoint: str, stream: str) -> set[str]:
+    """Batch keys of the stream's committed micro-batches."""
+    names = files.list_names(tables.spark, files.join(checkpoint, "commits"))
+    return {f"{stream}-{int(n):012d}" for n in names if n.isdigit()}
+
+
+def _batches(tables: sinks.PaymentTables, folder: str) -> set[str]:
+    prefix = f"{sinks.BATCH_KEY}="
+    return {n.removeprefix(prefix) for n in files.list_names(tables.spark, folder) if n.startswith(prefix)}
 
 
-def uncommitted_batches(spark: SparkSession, checkpoint: str) -> set[int]:
-    """Batch ids with an offsets entry but no commit entry."""
-    offsets = {int(n) for n in files.list_names(spark, files.join(checkpoint, "offsets")) if n.isdigit()}
-    commits = {int(n) for n in files.list_names(spark, files.join(checkpoint, "commits")) if n.isdigit()}
-    return offsets - commits
+def _rows(tables: sinks.PaymentTables, folder: str, batches: set[str]) -> DataFrame:
+    schema = StructType(schemas.PAYMENT_HISTORY.fields).add(sinks.BATCH_KEY, StringType())
+    paths = [files.join(folder, f"{sinks.BATCH_KEY}={b}") for b in sorted(batches)]
+    return tables.spark.read.schema(schema).option("basePath", folder).parquet(*paths)
 
 
 def compact_table(
-    tables: sinks.PaymentTables, table: str, target_file_bytes: int = DEFAULT_TARGET_FILE_BYTES
+    tables: sinks.PaymentTables,
+    table: str,
+    committed: set[str],
+    target_file_bytes: int = DEFAULT_TARGET_FILE_BYTES,
 ) -> str:
-    """Rewrite one table into fewer files and swap it in; returns the new folder."""
-    spark = tables.spark
-    old = tables.location(table)
-    n_files = max(1, math.ceil(files.total_bytes(spark, old) / target_file_bytes))
-    new = files.join(tables.root, f"{table}-compacted-{uuid.uuid4().hex[:12]}")
-    rows = tables.read(table)
-    sinks.write_batch(rows.repartition(n_files), new, f"compacted-{uuid.uuid4().hex[:8]}")
-    spark.sql(f"ALTER TABLE {tables.name(table)} SET LOCATION '{new}'")
-    spark.catalog.refreshTable(tables.name(table))
+    """Merge a table's committed batches into fewer files and swap them in; returns the
+    folder that holds the table afterwards."""
+    spark, old = tables.spark, tables.location(table)
+    merged = {b for b in _batches(tables, old) if b in committed or b.startswith(MERGED)}
+    if not merged:
+        return old
+    size = sum(files.total_bytes(spark, files.join(old, f"{sinks.BATCH_KEY}={b}")) for b in merged)
+    new = files.join(tables.root, f"{table}-{MERGED}{uuid.uuid4().hex[:12]}")
+    rows = _rows(tables, old, merged).drop(sinks.BATCH_KEY)
+    sinks.write_batch(rows.repartition(max(1, math.ceil(size / target_file_bytes))), new, MERGED + uuid.uuid4().hex[:8])
+    with tables.held(table):
+        others = _batches(tables, old) - merged
+        if others:
+            _rows(tables, old, others).write.mode("append").partitionBy(sinks.BATCH_KEY).parquet(new)
+        spark.sql(f"ALTER TABLE {tables.name(table)} SET LOCATION '{new}'")
+        spark.catalog.refreshTable(tables.name(table))
     return new
 
 
 def compact_payment_tables(
-    tables: sinks.PaymentTables, checkpoint: str, target_file_bytes: int = DEFAULT_TARGET_FILE_BYTES
+    tables: sinks.PaymentTables, checkpoint: str, stream: str, target_file_bytes: int = DEFAULT_TARGET_FILE_BYTES
 ) -> dict[str, str]:
+    """Compact all payment tables that the stream with this checkpoint and id writes."""
     if not tables.database:
         raise ValueError("compaction swaps catalog locations; give the tables a database")
-    pending = uncommitted_batches(tables.spark, checkpoint)
-    if pending:
-        raise RuntimeError(f"batches {sorted(pending)} are not committed; restart the stream first")
-    return {t: compact_table(tables, t, target_file_bytes) for t in CURRENCY_TABLES.values()}
+    committed = committed_batches(tables, checkpoint, stream)
+    return {t: compact_table(tables, t, committed, target_file_bytes) for t in CURRENCY_TABLES.values()}

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +43,10 @@ class OrderJobConfig:
     database: also register the payment tables in this catalog database.
     checkpoint_location: the stream's checkpoint; by default under output_root.
         Separate streams writing into the same tables need separate checkpoints.
+    table_names: other names for the payment tables, by their usual ones.
+    stock_format, stock_options: a Spark sink that takes one JSON text per stock update
+        in ``value``, such as a message bus. Such a sink gets a replayed batch twice; the
+        default, a topic folder of text files, does not.
     """
 
     source: str
@@ -51,6 +55,9 @@ class OrderJobConfig:
     max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER
     database: str | None = None
     checkpoint_location: str | None = None
+    table_names: dict[str, str] = field(default_factory=dict)
+    stock_format: str | None = None
+    stock_options: dict[str, str] = field(default_factory=dict)
 
     @property
     def tables_root(self) -> str:
@@ -70,7 +77,7 @@ class OrderJobConfig:
 
 
 def payment_tables(spark: SparkSession, config: OrderJobConfig) -> sinks.PaymentTables:
-    return sinks.PaymentTables(spark, config.tables_root, config.database)
+    return sinks.PaymentTables(spark, config.tables_root, config.database, config.table_names)
 
 
 def process_orders(
@@ -110,7 +117,12 @@ def process_orders(
                 on_sink_written(table, batch_key)
         if options.stock_updates:
             updates = stock.encode_stock_updates(stock.extract_item_ids(accepted).drop("message_id"))
-            sinks.write_stock_updates(updates, config.stock_topic, batch_key)
+            if config.stock_format:
+                updates.select("value").write.format(config.stock_format).options(**config.stock_options).mode(
+                    "append"
+                ).save()
+            else:
+                sinks.write_stock_updates(updates, config.stock_topic, batch_key)
             if on_sink_written:
                 on_sink_written("stock_updates", batch_key)
         rejects = decode.rejected(classified).select(*reject_columns, "reject_reason")
@@ -128,15 +140,13 @@ def stream_id(spark: SparkSession, checkpoint: str) -> str:
     this id keeps a new stream from overwriting an old one's batches.
     """
     path = checkpoint.rstrip("/") + ".stream_id"
-    existing = files.read_text(spark, path)
-    if existing:
-        return existing.strip()
-    new_id = uuid.uuid4().hex[:16]
-    try:
-        files.write_text(spark, path, new_id)
-    except Exception:
-        pass
-    return (files.read_text(spark, path) or new_id).strip()
+    if not files.exists(spark, path):
+        files.write_text(spark, path, uuid.uuid4().hex[:16])
+    found = (files.read_text(spark, path) or "").strip()
+    if not found:
+        # A new id here would make replayed batches add rows instead of replacing them.
+        raise RuntimeError(f"{path} is empty; put back the id that starts the stream's batch keys")
+    return found
 
 
 def start_order_job(
@@ -144,13 +154,15 @@ def start_order_job(
     config: OrderJobConfig,
     available_now: bool = True,
     on_sink_written: SinkHook | None = None,
+    messages: DataFrame | None = None,
 ) -> StreamingQuery:
     """Start the streaming order job; with ``available_now`` it stops once the
-    source is consumed."""
+    source is consumed. ``messages`` is a stream to read in place of the config's folder,
+    such as a message bus, with columns message_id, publish_time, ordering_key and value."""
     payment_tables(spark, config).create_if_missing()
     sid = stream_id(spark, config.checkpoint)
     messages = drop_redeliveries(
-        read_order_message_stream(spark, config.source, config.max_files_per_trigger)
+        messages or read_order_message_stream(spark, config.source, config.max_files_per_trigger)
     )
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:

@@ -44,6 +44,8 @@ STATE = StructType(
 
 # Hash buckets of the upsert state; size so that one bucket stays a few hundred MB.
 DEFAULT_BUCKETS = 16
+# The table property that keeps their number.
+BUCKETS = "ordersmith.buckets"
 
 
 def bucket_of(order_id, buckets: int):
@@ -64,8 +66,12 @@ class UpsertTables:
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in STATE.fields)
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.state} ({cols}, bucket INT) USING parquet "
-            f"PARTITIONED BY (bucket) LOCATION '{files.join(self.root, 'state')}'"
+            f"PARTITIONED BY (bucket) LOCATION '{files.join(self.root, 'state')}' "
+            f"TBLPROPERTIES ('{BUCKETS}' = '{self.buckets}')"
         )
+        kept = spark.sql(f"SHOW TBLPROPERTIES {self.state} ('{BUCKETS}')").first()["value"]
+        if kept != str(self.buckets):
+            raise ValueError(f"{self.state} has {kept} buckets, not {self.buckets}: an order would be in two of them")
         for table in CURRENCY_TABLES.values():
             spark.sql(
                 f"CREATE OR REPLACE VIEW `{self.database}`.`{table}` AS "

@@ -26,6 +26,7 @@ from pyspark.sql.types import StructField, StructType
 from ordersmith.functions import event_time as et
 from ordersmith.operators import decode, enrich
 from ordersmith.options import CANONICAL
+from ordersmith.session import settings
 from ordersmith.sources import files
 from ordersmith.sources.tables import read_order_message_stream
 
@@ -190,12 +191,8 @@ def customer_order_sessions(spark: SparkSession, source: str, output_root: str,
     agg = messages.groupBy("ordering_key", F.session_window("publish_time", f"{gap} -1 microseconds").alias("session")).agg(
         F.count(F.lit(1)).alias("messages")
     )
-    before = spark.conf.get(MERGE_LOCALLY)
-    spark.conf.set(MERGE_LOCALLY, "true")
-    try:
+    with settings(spark, {MERGE_LOCALLY: "true"}):
         rows = finished_and_open(spark, agg, output_root)
-    finally:
-        spark.conf.set(MERGE_LOCALLY, before)
     # a silence of exactly the gap ends a session, so the window is a microsecond shorter
     return rows.select(
         "ordering_key",

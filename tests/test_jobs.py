@@ -258,7 +258,7 @@ def test_stream_resumes_after_compaction(spark, tables, tmp_path):
     import uuid
 
     from ordersmith.streaming.compaction import compact_payment_tables
-    from ordersmith.streaming.order_job import payment_tables
+    from ordersmith.streaming.order_job import payment_tables, stream_id
 
     def order(i, cur):
         return json.dumps({"order_id": i, "customer_name": "A B", "customer_ip": "x", "order_address": "a",
@@ -272,7 +272,7 @@ def test_stream_resumes_after_compaction(spark, tables, tmp_path):
                             database=f"t_compact_{uuid.uuid4().hex[:8]}")
     run_order_job(spark, config)
     tables_ = payment_tables(spark, config)
-    compact_payment_tables(tables_, config.checkpoint)
+    compact_payment_tables(tables_, config.checkpoint, stream_id(spark, config.checkpoint))
     assert tables_.read_all().count() == 9
     later_rows = spark.read.parquet(table_path(later, "order_messages"))
     later_rows.withColumn("message_id", later_rows.message_id + 50).coalesce(1).write.parquet(landing + "/b")

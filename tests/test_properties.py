@@ -70,7 +70,7 @@ payloads = st.lists(
 @given(batch=payloads)
 def test_random_payloads(spark, tables, batch):
     d = tables(batch)
-    rows = P.classified_messages(spark, d).select("message_id", "value", "reject_reason").collect()
+    rows = P.classified_messages(spark, d, columns=("value", "reject_reason")).collect()
     assert len(rows) == len(batch)
     for r in rows:
         assert r.reject_reason == pm.reject_reason(bytes(r.value)), bytes(r.value)
