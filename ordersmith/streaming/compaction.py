@@ -17,7 +17,7 @@ import math
 import uuid
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ordersmith import schemas
 from ordersmith.options import CURRENCY_TABLES
@@ -39,7 +39,7 @@ def _batches(tables: sinks.PaymentTables, folder: str) -> set[str]:
 
 
 def _rows(tables: sinks.PaymentTables, folder: str, batches: set[str]) -> DataFrame:
-    schema = StructType(schemas.PAYMENT_HISTORY.fields).add(sinks.BATCH_KEY, StringType())
+    schema = StructType([*schemas.PAYMENT_HISTORY.fields, StructField(sinks.BATCH_KEY, StringType())])
     paths = [files.join(folder, f"{sinks.BATCH_KEY}={b}") for b in sorted(batches)]
     return tables.spark.read.schema(schema).option("basePath", folder).parquet(*paths)
 

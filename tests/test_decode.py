@@ -269,6 +269,20 @@ def test_single_parse_in_plan(spark, odd_dir):
     assert plan.count("parseJson") == 1
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
     assert plan.count("Exchange") == 1  # only the message-id deduplication
+    shuffled = next(line for line in plan.splitlines() if "Exchange" in line)
+    assert "message_id" in shuffled and "value#" not in shuffled
+
+
+def test_last_value_of_a_repeated_key_counts(spark, tables):
+    text = order()
+    again = text[:-1] + ', "order_currency": "EUR", "order_id": 77}'
+    nested = text[:-1] + ', "order_items": [{"id": 1, "id": 5, "price": 1, "price": 2.5}]}'
+    d = tables([again, nested])
+    rows = P.decode_orders(spark, d).orderBy("message_id").collect()
+    assert (rows[0].order_id, rows[0].order_currency) == (77, "EUR")
+    assert [(i.id, i.price) for i in rows[1].order_items] == [(5, 2.5)]
+    assert P.eur_payment_history(spark, d).count() == 1
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
 
 
 def test_only_item_walk_runs_without_codegen(spark, odd_dir):

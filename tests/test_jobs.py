@@ -6,7 +6,7 @@ import os
 
 import plain_model as pm
 
-from ordersmith.options import CANONICAL, PAYMENTS_ONLY
+from ordersmith.options import PAYMENTS_ONLY, UNROUNDED, WITH_CHARGES
 from ordersmith.plans import jobs
 from ordersmith.plans import orders as P
 from ordersmith.session import run_dir
@@ -83,7 +83,9 @@ def test_variants(spark, odd_dir):
     rows = jobs.payment_history_job(spark, odd_dir)
     assert same_rows(rows, P.payment_history_rows(spark, odd_dir, PAYMENTS_ONLY))
     charged = jobs.payment_history_with_charges_job(spark, odd_dir)
-    assert charged.count() == P.payment_history_rows(spark, odd_dir, CANONICAL).count()
+    assert same_rows(charged, P.payment_history_rows(spark, odd_dir, WITH_CHARGES))
+    unrounded = jobs.order_processing_unrounded_job(spark, odd_dir)
+    assert same_rows(unrounded, P.payment_history_rows(spark, odd_dir, UNROUNDED))
 
 
 def test_backfill_matches_model(spark, odd_dir):
@@ -280,3 +282,69 @@ def test_stream_resumes_after_compaction(spark, tables, tmp_path):
     rows = sorted((r.target, r.order_id) for r in tables_.read_all().collect())
     assert len(rows) == 13 and len(set(rows)) == 13
     assert sum(1 for t, _ in rows if t == "usd_order_payment_history") == 7
+
+
+def test_batch_that_arrives_during_compaction_stays(spark, tables, monkeypatch):
+    import uuid
+
+    from ordersmith.streaming.compaction import compact_payment_tables
+    from ordersmith.streaming.order_job import payment_tables, stream_id
+
+    payload = json.dumps({"order_id": 1, "customer_name": "A B", "customer_ip": "x", "order_address": "a",
+                          "order_currency": "USD", "order_items": []})
+    config = OrderJobConfig(source=table_path(tables([payload] * 3), "order_messages"), output_root=run_dir(spark, "t-during"),
+                            database=f"t_during_{uuid.uuid4().hex[:8]}", table_names={"usd_order_payment_history": "dollars"})
+    run_order_job(spark, config)
+    kept, sid = payment_tables(spark, config), stream_id(spark, config.checkpoint)
+    rows = kept.read("usd_order_payment_history").limit(2).checkpoint()
+    write_batch = sinks.write_batch
+
+    def and_a_batch(frame, path, key, **options):
+        write_batch(frame, path, key, **options)
+        if "dollars" not in path and "usd" in path:
+            monkeypatch.setattr(sinks, "write_batch", write_batch)
+            kept.write("usd_order_payment_history", rows, f"{sid}-000000000001")
+
+    monkeypatch.setattr(sinks, "write_batch", and_a_batch)
+    compact_payment_tables(kept, config.checkpoint, sid)
+    assert kept.read("usd_order_payment_history").count() == 5
+    # The batch was not committed, so it is replayed.
+    kept.write("usd_order_payment_history", rows, f"{sid}-000000000001")
+    assert kept.read("usd_order_payment_history").count() == 5
+    assert spark.table(f"{config.database}.dollars").count() == 5
+
+
+def test_upsert_state_keeps_its_buckets(spark):
+    import uuid
+
+    import pytest
+
+    from ordersmith.streaming.upsert import UpsertTables
+
+    root, database = run_dir(spark, "t-buckets"), f"t_buckets_{uuid.uuid4().hex[:8]}"
+    UpsertTables(spark, root, database, buckets=4).create_if_missing()
+    with pytest.raises(ValueError, match="buckets"):
+        UpsertTables(spark, root, database, buckets=8).create_if_missing()
+
+
+def test_stream_id_is_stable_or_missed(spark, tmp_path):
+    import pytest
+
+    from ordersmith.streaming.order_job import stream_id
+
+    checkpoint = str(tmp_path / "c")
+    assert stream_id(spark, checkpoint) == stream_id(spark, checkpoint)
+    (tmp_path / "d.stream_id").write_text("")
+    with pytest.raises(RuntimeError):
+        stream_id(spark, str(tmp_path / "d"))
+
+
+def test_any_stream_can_be_the_source(spark, tables):
+    from ordersmith.sources.tables import read_order_message_stream
+
+    payload = json.dumps({"order_id": 1, "customer_name": "A B", "customer_ip": "x", "order_address": "a",
+                          "order_currency": "GBP", "order_items": []})
+    messages = read_order_message_stream(spark, table_path(tables([payload] * 4), "order_messages"))
+    config = OrderJobConfig(source="", output_root=run_dir(spark, "t-source"))
+    run_order_job(spark, config, messages=messages.where("message_id > 1000"))
+    assert jobs.read_payment_history(spark, config).count() == 3

@@ -2,10 +2,13 @@
 over the odd table (nulls, repeated rows, repeated keys)."""
 
 import collections
+import datetime
 from fractions import Fraction
 import itertools
+import json
 import math
 import os
+import re
 
 import plain_model as pm
 import pytest
@@ -138,15 +141,148 @@ def test_sketches_within_bounds(spark, odd_dir, model_rows):
             assert ranks and min(abs(rk - exact) for rk in ranks) <= math.ceil(0.01 * n)
 
 
-def test_every_report_runs(spark, odd_dir):
-    for name in ("latest_order_version", "daily_currency_revenue", "customer_spend_summary", "top_customers_by_spend",
-                 "unrouted_currency_summary", "duplicate_order_conflicts", "address_shape_profile",
-                 "state_order_counts", "price_deviation_from_catalog", "unknown_item_ids", "stock_update_consistency",
-                 "late_order_report", "customer_time_quality", "schema_drift_report", "items_per_order_distribution",
-                 "order_value_histogram", "name_token_profile", "archive_file_audit"):
-        assert getattr(reports, name)(spark, odd_dir).count() >= 0, name
-    assert analytics.customer_spend_clusters(spark, odd_dir).count() > 0
-    assert analytics.order_anomaly_model(spark, odd_dir).count() > 0
+def _event_time(doc):
+    """The order time as the two accepted forms give it, in UTC."""
+    text = doc.get("customer_time")
+    if not isinstance(text, str):
+        return None
+    if not re.fullmatch(r"\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d|T\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d))", text, re.ASCII):
+        return None
+    try:
+        when = datetime.datetime.fromisoformat(text)
+    except ValueError:
+        return None
+    return when.astimezone(datetime.UTC).replace(tzinfo=None) if when.tzinfo else when
+
+
+def _day(doc):
+    when = _event_time(doc)
+    return when and when.date()
+
+
+def _routed(accepted):
+    return [(m, t, k, d, round(pm.item_sum(d), 2)) for m, t, k, d in accepted if d.get("order_currency") in pm.ROUTED]
+
+
+def _sums(pairs):
+    """key -> (rows, total) of (key, amount) pairs."""
+    out = collections.defaultdict(lambda: [0, 0.0])
+    for key, amount in pairs:
+        out[key][0] += 1
+        out[key][1] += amount
+    return {k: (n, pytest.approx(total)) for k, (n, total) in out.items()}
+
+
+def test_daily_and_state_revenue(spark, odd_dir, model_rows):
+    routed = _routed(model_rows[1])
+    got = {(r.day, r.currency): (r.orders, r.revenue) for r in reports.daily_currency_revenue(spark, odd_dir).collect()}
+    assert got == _sums(((_day(d), d["order_currency"]), v) for *_, d, v in routed)
+    three = [(d, v) for *_, d, v in routed if len(d["order_address"].split(",")) == 3]
+    got = {(r.order_state_code, r.currency): (r.orders, r.revenue) for r in reports.state_order_counts(spark, odd_dir).collect()}
+    assert got == _sums(((pm.address(d["order_address"])[3], d["order_currency"]), v) for d, v in three)
+
+
+def test_customer_spend(spark, odd_dir, model_rows):
+    routed = [r for r in _routed(model_rows[1]) if r[2] is not None]
+    spend = _sums(((d["order_currency"], k), v) for _, _, k, d, v in routed)
+    for r in reports.customer_spend_summary(spark, odd_dir).collect():
+        own = [(t, d) for _, t, k, d, _ in routed if k == r.ordering_key]
+        assert (r.orders, r.first_publish, r.last_publish) == (len(own), min(t for t, _ in own), max(t for t, _ in own))
+        for code, amount in zip(("USD", "EUR", "GBP"), (r.usd_spend, r.eur_spend, r.gbp_spend), strict=True):
+            assert amount == spend.get((code, r.ordering_key), (0, 0.0))[1]
+    exact = collections.defaultdict(float)
+    for _, _, k, d, v in routed:
+        exact[d["order_currency"], k] += v
+    got = {(r.currency, r["rank"]): r.ordering_key for r in reports.top_customers_by_spend(spark, odd_dir).collect()}
+    for code in pm.ROUTED:
+        best = sorted((-round(v, 6), k) for (c, k), v in exact.items() if c == code)[:10]
+        assert [got[code, i + 1] for i in range(len(best))] == [k for _, k in best]
+
+
+def test_items_against_catalog(spark, odd_dir, model_rows):
+    catalog = {r.item_id: r.list_price for r in spark.read.parquet(table_path(odd_dir, "item_catalog")).collect()}
+    listed, unknown = collections.defaultdict(list), collections.defaultdict(list)
+    for m, t, _, d in model_rows[1]:
+        for it in d.get("order_items") or []:
+            if it.get("id") is not None and it.get("price") is not None and catalog.get(it["id"]) is not None:
+                listed[it["id"]].append(abs(it["price"] - catalog[it["id"]]))
+            if it.get("id") is not None and it["id"] not in catalog:
+                unknown[it["id"]].append((m, t))
+    got = {r.item_id: (r.slots, r.off_list, r.max_abs_diff) for r in reports.price_deviation_from_catalog(spark, odd_dir).collect()}
+    assert got == {i: (len(v), sum(x > 0.005 for x in v), pytest.approx(max(v))) for i, v in listed.items()}
+    got = {r.item_id: (r.slots, r.orders, r.first_seen) for r in reports.unknown_item_ids(spark, odd_dir).collect()}
+    assert got == {i: (len(v), len({m for m, _ in v}), min(t for _, t in v)) for i, v in unknown.items()}
+
+
+def test_late_orders_and_unknown_keys(spark, odd_dir, model_rows):
+    rows, accepted = model_rows
+    lag = {m: (t - e).total_seconds() for m, t, _, d in accepted if (e := _event_time(d))}
+    got = {r.message_id: r.lag_seconds for r in reports.late_order_report(spark, odd_dir).collect()}
+    assert got == {m: pytest.approx(s) for m, s in lag.items() if s > 3600}
+    drift = collections.defaultdict(list)
+    for r in rows:
+        for key in set(pm.parse(bytes(r.value)) or {}) - set(pm.DECLARED):
+            drift[key].append(r.publish_time)
+    got = {r.key_name: (r.messages, r.first_seen) for r in reports.schema_drift_report(spark, odd_dir).collect()}
+    assert got == {k: (len(v), min(v)) for k, v in drift.items()}
+
+
+def test_conflicting_publications(spark, odd_dir, model_rows):
+    contents = collections.defaultdict(list)
+    for *_, d in model_rows[1]:
+        if d.get("order_id") is not None:
+            contents[d["order_id"]].append(d)
+    want = {}
+    for order_id, docs in contents.items():
+        different = [d for i, d in enumerate(docs) if d not in docs[:i]]
+        if len(different) > 1:
+            want[order_id] = (len(docs), len(different))
+    got = {r.order_id: (r.messages, r.contents) for r in reports.duplicate_order_conflicts(spark, odd_dir).collect()}
+    assert got == want
+
+
+def _order(order_id=1, price="1.5", **more):
+    """A payload made up for a test; the price is JSON text."""
+    fields = {"customer_name": "A B", "customer_ip": "x", "order_address": "a", "order_currency": "USD", **more}
+    head = json.dumps({"order_id": order_id, **fields})[:-1]
+    return head + ', "order_items": [{"id": 1, "price": ' + price + "}]}"
+
+
+def test_numbers_are_compared_by_value(spark, tables):
+    payloads = [_order(1, "1"), _order(1, "1e0"), _order(1, "1.00")]
+    payloads += [_order(2, "1", note="1"), _order(2, "1", note="1.0")]
+    payloads += [_order(3, "9007199254740993"), _order(3, "9007199254740992")]
+    got = {r.order_id: r.contents for r in reports.duplicate_order_conflicts(spark, tables(payloads)).collect()}
+    assert got == {2: 2, 3: 2}
+
+
+def test_archive_audit(spark, odd_dir):
+    want = collections.defaultdict(lambda: [0, 0, 0, 0, False])
+    for r in spark.read.parquet(table_path(odd_dir, "order_archive")).distinct().collect():
+        counts = want[r.source_file]
+        text = r.line.strip(" \t\r\n")
+        counts[0] += 1
+        counts[4] |= r.line_number == 1 and r.line.startswith("\ufeff")
+        if not text:
+            counts[1] += 1
+        else:
+            counts[2 if pm.reject_reason(text.lstrip("\ufeff").strip(" \t\r\n")) is None else 3] += 1
+    got = {r.source_file: [r.lines, r.blank, r.accepted, r.rejected, r.bom] for r in reports.archive_file_audit(spark, odd_dir).collect()}
+    assert got == want
+
+
+def test_anomalies_stand_out_in_small_accounts(spark, tables):
+    when = datetime.datetime(2026, 3, 2)
+    steady = [(_order(i, str(10 + i % 3)), "small", when) for i in range(9)]
+    others = [(_order(100 + i, str(8 + i % 7)), f"k{i % 5}", when) for i in range(30)]
+    odd = [(_order(50, "1000000"), "small", when), (_order(51, "1e999"), "small", when)]
+    got = analytics.order_anomaly_model(spark, tables(steady + others + odd)).where("is_anomaly").collect()
+    assert {r.order_id for r in got} <= {50, 51} and 50 in {r.order_id for r in got}
+
+
+def test_segments_cover_every_account(spark, odd_dir, model_rows):
+    got = analytics.customer_spend_clusters(spark, odd_dir).collect()
+    assert {r.ordering_key for r in got} == {r[2] for r in _routed(model_rows[1])} - {None}
 
 
 def test_address_shapes_sum(spark, odd_dir, model_rows):
