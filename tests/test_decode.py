@@ -244,9 +244,8 @@ def test_whole_table_matches_model(spark, data_root, which):
     import os
 
     d = os.path.join(data_root, which)
-    rows = P.classified_messages(spark, d).select(
-        "message_id", "value", "reject_reason", "order_id", "order_address", "customer_name"
-    ).collect()
+    columns = ("value", "reject_reason", "order_id", "order_address", "customer_name")
+    rows = P.classified_messages(spark, d, columns=columns).collect()
     ids = [r.message_id for r in rows]
     assert len(ids) == len(set(ids))
     mismatches = [r for r in rows if pm.reject_reason(bytes(r.value)) != r.reject_reason]
