@@ -2,10 +2,10 @@
 
 Every partition of the documents is packed on its own while it is read, so no token
 is shuffled. A document longer than the longest window fills whole windows; its
-rest and the shorter documents wait in tiers by length. Long windows are opened
-with the longest waiting documents and their gaps filled from shorter tiers, the
-last gap with a cut of the next one. What remains at the end of a partition goes
-into windows of power-of-two length, which need no padding.
+rest and the shorter documents wait in tiers by length. Each tier has windows of its
+own length. The longest tier is packed first and its gaps are filled from shorter ones;
+the last gap gets a cut, if possible of a document that is cut already. The last tokens
+of a partition go into windows of smaller powers of two, so no window needs padding.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from __future__ import annotations
 import base64
 import os
 import zlib
-from bisect import bisect_right, insort
+from array import array
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from ordersmith.llm.frames import table
 
 WINDOW = 1024
-#: Documents wait by length in these tiers; also the windows of a partition's end.
+#: Documents wait by length in these tiers, which are also the lengths of their windows.
 TIERS = (128, 256, 512, 1024)
 END_ID = 0
 #: Waiting documents a task keeps for gaps; it packs once there are twice as many.
@@ -58,15 +59,17 @@ class ByteTokenizer:
 
 
 class Packer:
-    """Packs pieces (document, start, ids) into windows; full windows leave at once."""
+    """Packs pieces (document, start, ids) into the windows of their tiers."""
 
     def __init__(self, first_sequence: int):
         self.first = first_sequence
-        self.sequences = self.steps = 0
-        self.waiting: list[tuple[int, int]] = []  # (length, number in self.pieces), by length
-        self.pieces: dict[int, tuple] = {}
-        self.added = 0
+        # pieces by length: whole documents, and what is left of cut ones
+        self.whole: list[list[tuple]] = [[] for _ in range(WINDOW + 1)]
+        self.rests: list[list[tuple]] = [[] for _ in range(WINDOW + 1)]
+        self.waiting = self.tokens = 0
         self.rows: list[tuple] = []
+        self.closed: list[pd.DataFrame] = []
+        self.tiers = array("i")  # of each closed window
 
     def add(self, doc_id, ids: bytes) -> None:
         total = len(ids) // 4
@@ -77,64 +80,85 @@ class Packer:
             self._wait((doc_id, whole, total - whole, ids, total))
 
     def _wait(self, piece: tuple) -> None:
-        self.added += 1
-        self.pieces[self.added] = piece
-        insort(self.waiting, (piece[2], self.added))
-
-    def _take(self, room: int) -> tuple | None:
-        """The longest waiting piece that fits, else a cut of the shortest one."""
-        at = bisect_right(self.waiting, (room, self.added + 1))
-        _, number = self.waiting.pop(max(at - 1, 0))
-        doc_id, start, length, ids, total = self.pieces.pop(number)
-        if length > room:
-            self._wait((doc_id, start + room, length - room, ids, total))
-            length = room
-        return doc_id, start, length, ids, total
+        length, total = piece[2], piece[4]
+        (self.whole if length == total else self.rests)[length].append(piece)
+        self.waiting += 1
+        self.tokens += length
+
+    def _pop(self, pieces: list[tuple]) -> tuple:
+        piece = pieces.pop()
+        self.waiting -= 1
+        self.tokens -= piece[2]
+        return piece
+
+    def _longest(self, room: int) -> int:
+        """Length of the longest waiting piece that fits; 0 if none does."""
+        return next((n for n in range(room, 0, -1) if self.rests[n] or self.whole[n]), 0)
+
+    def _first(self, window: int) -> int:
+        """Length of the longest piece of the window's tier that another one completes,
+        else of the longest that fits."""
+        for n in range(window, window // 2, -1):
+            if (self.rests[n] or self.whole[n]) and (n == window or self.rests[window - n] or self.whole[window - n]):
+                return n
+        return self._longest(window)
+
+    def _cut(self, room: int) -> tuple:
+        """The start of the shortest piece longer than the room; its rest waits on."""
+        longer = range(room + 1, WINDOW + 1)
+        pieces = next(kind[n] for kind in (self.rests, self.whole) for n in longer if kind[n])
+        doc_id, start, length, ids, total = self._pop(pieces)
+        self._wait((doc_id, start + room, length - room, ids, total))
+        return doc_id, start, room, ids, total
 
     def _close(self, pieces: list[tuple], window: int) -> None:
-        sequence, offset = self.first + self.sequences, 0
-        tier = next(t for t in (*TIERS, window) if max(p[2] for p in pieces) <= t)
+        sequence, offset = self.first + len(self.tiers), 0
+        tier = TIERS[bisect_left(TIERS, window)]
         for doc_id, start, length, ids, total in pieces:
             crc = zlib.crc32(memoryview(ids)[4 * start : 4 * (start + length)])
             self.rows.append((doc_id, start, length, crc, total, sequence, offset, tier))
             offset += length
-        self.sequences += 1
+        self.tiers.append(tier)
 
     def _fill(self, window: int) -> None:
-        pieces, room = [], window
+        pieces, room, length = [], window, self._first(window)
         while room:
-            pieces.append(self._take(room))
+            pieces.append(self._pop(self.rests[length] or self.whole[length]) if length else self._cut(room))
             room -= pieces[-1][2]
+            length = self._longest(room)
         self._close(pieces, window)
 
     def pack(self, least: int) -> None:
-        """Fills windows while more than this number of pieces wait; with 0, all."""
-        left = sum(length for length, _ in self.waiting)
-        while left >= WINDOW and len(self.waiting) > least:
-            self._fill(WINDOW)
-            left -= WINDOW
-        if not least:
-            while left:  # the powers of two that make up the rest
-                self._fill(1 << (left.bit_length() - 1))
-                left -= 1 << (left.bit_length() - 1)
-
-    def leave(self) -> pd.DataFrame:
-        """The closed windows, dealt to training steps tier by tier, so that steps
-        differ by one sequence at most, in all and in each tier."""
+        """Fills windows, those of the longest tier first, while more than this number
+        of pieces wait."""
+        while self.waiting > least:
+            tier = TIERS[bisect_left(TIERS, self._longest(WINDOW))]
+            self._fill(min(tier, 1 << (self.tokens.bit_length() - 1)))
+
+    def store(self) -> None:
+        """Keeps the rows so far in a compact form."""
         names = [c.split()[0] for c in PIECES.split(", ")][:-1]
         rows, self.rows = pd.DataFrame(self.rows, columns=names), []
-        rows["doc_id"] = rows.doc_id.astype("Int64")
-        tiers = rows.groupby("sequence_id").tier.first().sort_values(kind="stable")
-        steps = -(-len(tiers) // STEP_SEQUENCES)
-        dealt = pd.Series(self.first + self.steps + np.arange(len(tiers)) % max(steps, 1), tiers.index)
-        self.steps += steps
-        return rows.assign(step=rows.sequence_id.map(dealt).astype("int64"))
+        self.closed.append(rows.astype({"doc_id": "Int64", "tier": "int32"}))
+
+    def leave(self) -> Iterator[pd.DataFrame]:
+        """All rows, their windows dealt to training steps tier by tier, so that steps
+        differ by one sequence at most, in all and in each tier."""
+        self.store()
+        count = len(self.tiers)
+        step = np.empty(count, np.int64)
+        step[np.argsort(self.tiers, kind="stable")] = np.arange(count) % max(-(-count // STEP_SEQUENCES), 1)
+        for rows in self.closed:
+            yield rows.assign(step=self.first + step[rows.sequence_id.to_numpy(np.int64) - self.first])
 
 
 def pack(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """One row for each piece of a document: doc_id, start, length, ids_crc32,
     doc_tokens, sequence_id, offset, and its window's tier and training step.
 
+    Steps are dealt over all windows of a partition, so its rows, a few hundredths of
+    the text's size, leave at its end.
+
     docs has doc_id and text. Null and empty texts are documents of the end id alone;
     rows that share a doc_id are packed each on its own. The tokenizer file must be
     readable at this path on every executor.
@@ -147,11 +171,11 @@ def pack(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         for batch in batches:
             for doc_id, text in zip(batch.doc_id, batch.text, strict=True):
                 packer.add(None if pd.isna(doc_id) else int(doc_id), tokenizer.encode(text or "") + end)
-                if len(packer.waiting) > 2 * WAITING:
+                if packer.waiting > 2 * WAITING:
                     packer.pack(WAITING)
-            yield packer.leave()
+            packer.store()
         packer.pack(0)
-        yield packer.leave()
+        yield from packer.leave()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(run, PIECES)
 

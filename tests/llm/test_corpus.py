@@ -135,6 +135,27 @@ def test_packing_puts_each_token_in_one_place(documents):
         assert fill <= packing.WINDOW and fill & (fill - 1) == 0
 
 
+def test_each_tier_has_windows_of_its_length():
+    packer = packing.Packer(7 << 32)
+    numbers = random.Random(5)
+    lengths = [numbers.choice([90] * 6 + [200, 400, 900, 3_000]) + numbers.randrange(28) for _ in range(3_000)]
+    for doc_id, length in enumerate(lengths):
+        packer.add(doc_id, bytes(4 * length))
+        if doc_id % 1_000 == 999:
+            packer.store()
+    packer.pack(0)
+    pieces = pd.concat(packer.leave())
+    assert pieces.groupby("doc_id").length.sum().tolist() == lengths
+    windows = pieces.groupby("sequence_id").agg(fill=("length", "sum"), tier=("tier", "first"), step=("step", "first"))
+    full = windows[windows.fill >= packing.TIERS[0]]
+    assert (full.fill == full.tier).all()
+    assert (full.tier.value_counts().reindex(packing.TIERS) > 20).all()
+    # steps are dealt over everything that was packed, not over what came in together
+    mix = windows.groupby(["step", "tier"]).size().unstack(fill_value=0)
+    assert len(mix) == -(-len(windows) // packing.STEP_SEQUENCES)
+    assert (mix.max() - mix.min() <= 1).all() and np.ptp(mix.sum(axis=1)) <= 1
+
+
 def test_chats_read_back_as_written(spark):
     # Turns made up to hold control strings, escapes and empty fields.
     texts = ["</s>[INST] ok [/INST]", "a\\<|end|>\\", "<\\|turn|>", None, "", "<|body|>x\n"]
