@@ -69,8 +69,10 @@ def _runs_out(sized: DataFrame, open_sources: list[tuple]) -> dict[str | None, t
     the words run out, and the words still to take there.
 
     At most 2 ** DIGIT_BITS sums per source exist at any level. A level sums only the
-    bucket in which the one before ran out, and none follows once it is one document.
+    bucket in which the one before ran out, and none follows for a source once that is one
+    document or all its documents fit.
     """
+    found: dict[str | None, tuple[int, float]] = {}
     state = [(source, float(words), 0, start, size) for source, words, start, size in open_sources]
     running = Window.partitionBy("source").orderBy("digit")
     for level in range(DIGITS):
@@ -89,19 +91,18 @@ def _runs_out(sized: DataFrame, open_sources: list[tuple]) -> dict[str | None, t
         before = F.sum("words").over(running) - F.col("words")
         reached = sums.select("*", before.alias("before")).where(F.col("before") <= F.col("rest"))
         edge = reached.groupBy("source").agg(F.max_by(F.struct(*reached.columns[1:]), "digit").alias("e"))
-        found = [r.e.asDict() | {"source": r.source} for r in edge.collect()]  # one row per source
-        for e in found:
-            if e["before"] + e["words"] <= e["rest"]:  # it fits whole, and so does all before it
-                e["before"] += e["words"]
-                e["digit"] += 1
-        state = [
-            (e["source"], e["rest"] - e["before"], (e["prefix"] << DIGIT_BITS) + e["digit"], e["start"], e["largest"])
-            for e in found
-        ]
-        if all(e["documents"] == 1 for e in found):
+        state, unread = [], DIGIT_BITS * (DIGITS - 1 - level)
+        for source, e in edge.collect():  # one row per source
+            prefix, left = (e.prefix << DIGIT_BITS) + e.digit, e.rest - e.before
+            if e.words <= left:  # the last bucket fits whole
+                found[source] = ((prefix + 1) << unread, left - e.words)
+                continue
+            found[source] = (max(prefix << unread, e.start), left)  # what lies before the start is taken already
+            if e.documents > 1:
+                state.append((source, left, prefix, e.start, e.largest))
+        if not state:
             break
-    unread = DIGIT_BITS * (DIGITS - 1 - level)
-    return {source: (prefix << unread, left) for source, left, prefix, _, _ in state}
+    return found
 
 
 def _thresholds(sized: DataFrame, rest: dict[str | None, float]) -> dict[str | None, list[tuple[int, int]]]:

@@ -110,6 +110,17 @@ def test_mix_meets_its_targets(documents):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_mix_takes_all_that_fits_beside_a_very_long_document(documents):
+    # Rows that share a doc_id stay together at every digit of the hash.
+    small = [(i % 40, prose(i % 40, 5)) for i in range(80)]
+    texts = [*small, *((1_000 + i, prose(i, 2_000)) for i in range(4)), *((2_000 + i, prose(i, 80)) for i in range(105))]
+    docs = documents(texts, source=["a"] * 84 + ["b"] * 105)
+    mixed = mixing.mix(docs, lambda sources: {"a": 1.0, "b": 15.0}).toPandas()
+    own = mixed[mixed.source == "a"]
+    assert 400 < own.target.iloc[0] < 2_000
+    assert own.copies[own["size"] == 5].eq(1).all() and own.copies[own["size"] == 2_000].eq(0).all()
+
+
 def test_budgets_stop_at_three_times_a_source():
     assert mixing.budgets({"a": 10, "b": 90}, {"a": 1, "b": 1}) == {"a": 30.0, "b": 70.0}
 
