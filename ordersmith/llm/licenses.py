@@ -3,12 +3,16 @@
 A text, its paragraphs and its lines are normalised and compared with licence
 templates by the Dice coefficient of their word bigrams. Two sets whose sizes differ too
 much cannot reach the least coefficient, so most lines of prose meet no template.
+Notices that share their line with other words are found as passages: runs of words, compared
+only where enough bigrams of one template stand close together.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
@@ -89,10 +93,15 @@ FOUND = "array<struct<license:string,coefficient:double,part:string>>"
 _WORD = re.compile(r"[a-z0-9]+(?:\.[0-9]+)*")
 
 
+def words_of(text: str) -> list[str]:
+    """Words in lower case, without marks and white space."""
+    return _WORD.findall(text.lower())
+
+
 def bigrams(text: str) -> frozenset[tuple[str, str]]:
     """Pairs of neighbouring words, with the ends of the text as words of their own;
     case, marks and white space don't count."""
-    words = _WORD.findall(text.lower())
+    words = words_of(text)
     return frozenset(zip(["", *words], [*words, ""], strict=True)) if words else frozenset()
 
 
@@ -105,6 +114,12 @@ class Scanner:
         self.sizes = [len(t[1]) for t in self.templates]
         self.least, self.ratio = least, least / (2 - least)
         self.known = frozenset().union(*(t[1] for t in self.templates))
+        self.holders: dict[tuple[str, str], list[int]] = defaultdict(list)  # templates by inner bigram
+        for number, (_, template) in enumerate(self.templates):
+            for pair in template:
+                if all(pair):
+                    self.holders[pair].append(number)
+        self.inner = frozenset(self.holders)
 
     def match(self, text: str) -> list[tuple[str, float]]:
         """Every licence whose best template reaches the least coefficient."""
@@ -123,9 +138,53 @@ class Scanner:
                 best[name] = score
         return sorted(best.items())
 
+    def passages(self, text: str) -> list[tuple[str, float]]:
+        """The likeliest licence of each run of words that reaches the least coefficient.
+
+        A run begins and ends with a bigram of the template; of runs that overlap, the best counts.
+        """
+        words = words_of(text)
+        places: dict[int, list[int]] = defaultdict(list)
+        for at, pair in enumerate(zip(words, words[1:], strict=False)):
+            if pair in self.inner:
+                for number in self.holders[pair]:
+                    places[number].append(at)
+        runs = []
+        for number, starts in places.items():
+            name, template = self.templates[number]
+            # a run shares this many inner bigrams at least, and has this many bigrams at most
+            need = max(math.ceil(self.ratio * len(template) - 1e-9) - 2, 1)
+            longest = int(len(template) / self.ratio + 1e-9)
+            for first, last in zip(starts, starts[need - 1 :], strict=False):
+                if last - first < longest:
+                    score, end = self._best_run(words, first, template, longest)
+                    if score >= self.least:
+                        runs.append((-score, first, end, name))
+        taken = bytearray(len(words))
+        found = []
+        for score, first, end, name in sorted(runs):
+            if not any(taken[first:end]):
+                taken[first:end] = b"\1" * (end - first)
+                found.append((name, -score))
+        return found
+
+    def _best_run(self, words: list[str], first: int, template: frozenset, longest: int) -> tuple[float, int]:
+        """The best coefficient of the runs from this word on, and where that run ends."""
+        own = {("", words[first])}
+        shared, best = len(own & template), (0.0, first)
+        for end in range(first + 1, min(first + longest, len(words))):
+            pair = (words[end - 1], words[end])
+            if pair not in own:
+                own.add(pair)
+                shared += pair in template
+            if pair in template:
+                score = 2 * (shared + ((words[end], "") in template)) / (len(own) + 1 + len(template))
+                best = max(best, (score, end + 1))
+        return best
+
     def scan(self, text: str) -> list[dict]:
-        """The likeliest licence of the text and of each paragraph and line, with its best
-        coefficient."""
+        """The likeliest licence of the text and of each paragraph, line and passage, with its
+        best coefficient."""
         lines = text.split("\n")
         parts = {"line": lines}
         if len(lines) > 1:
@@ -135,6 +194,9 @@ class Scanner:
             for body in bodies:
                 for name, score in sorted(self.match(body), key=lambda m: -m[1])[:1]:
                     best[name] = max(best.get(name, (0.0, "")), (score, part))
+        for name, score in self.passages(text):
+            if score > best.get(name, (0.0, ""))[0]:
+                best[name] = (score, "passage")
         return [{"license": n, "coefficient": s, "part": p} for n, (s, p) in sorted(best.items())]
 
 

@@ -226,6 +226,21 @@ def test_licences_are_found_among_prose(documents):
     assert {i: [m.license for m in r.licenses] for i, r in got.items() if r.licenses} == {1: ["MIT"], 3: ["GPL-3.0"]}
 
 
+def test_licences_are_found_within_a_line():
+    scanner = licenses.Scanner(licenses.TEMPLATES, licenses.LEAST)
+    # Notices of made-up owners.
+    texts = {
+        "Copyright 2024 Acme Inc. All rights reserved.": ["all rights reserved"],
+        "Copyright 2024 Acme. Released under the MIT License.": ["MIT"],
+        f"{prose(1, 90)}, licensed under CC BY-SA 4.0, {prose(2, 90)}; all rights\nreserved {prose(3, 9)}": [
+            "CC-BY-SA-4.0", "all rights reserved"],
+        f"{prose(4, 30)} {licenses.TEMPLATES['GPL-2.0'][1].replace('redistribute', 'share')} {prose(5, 30)}": ["GPL-2.0"],
+        "All of us reserved seats under the licence of the club, free of charge, to any person with rights.": [],
+    }
+    for text, expected in texts.items():
+        assert [m["license"] for m in scanner.scan(text)] == expected
+
+
 def test_size_bounds_lose_no_match():
     scanner = licenses.Scanner(licenses.TEMPLATES, 0.5)
     for text in [t[:n] for texts in licenses.TEMPLATES.values() for t in texts for n in (40, 80, 400)]:
