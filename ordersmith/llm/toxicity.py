@@ -7,8 +7,9 @@ a linear machine is trained. Its weights fold back into one table by subsequence
 word is scored by lookups. The worst word decides about a text.
 
 Labels are known for whole texts only. The words that make one toxic are those that
-toxic texts use in many different sentences and clean texts never do; copies of a text repeat
-its sentences and so prove nothing.
+toxic texts use in many different sentences, far more often than their share of all sentences;
+a wrong label or a clean text that quotes an insult doesn't hide it. Copies of a text repeat its
+sentences and so prove nothing.
 """
 
 from __future__ import annotations
@@ -185,16 +186,30 @@ def _stem(word: bytes) -> bytes:
     return word[:STEM]
 
 
+def _excess(counts: pd.DataFrame, share) -> pd.Series:
+    """Chernoff's bound, as a negative logarithm, of the chance that words of this toxic
+    share are toxic as often as counted, for those that are so more often."""
+    own = counts.toxic / (counts.toxic + counts.clean)
+    bound = counts.toxic * np.log(own.clip(lower=1e-9) / share)
+    bound += counts.clean * np.log((1 - own).clip(lower=1e-9) / (1 - share))
+    return bound.where(own > share, 0.0)
+
+
 def insult_words(counts: pd.DataFrame) -> list[bytes]:
-    """Words (word, toxic, clean: different contexts in toxic and clean texts) that only toxic texts
-    use, too often for chance, alone or with all words of their stem."""
+    """Words (word, toxic, clean: different contexts in toxic and clean texts) that are mostly
+    toxic, too often for chance, alone or with all words of their stem."""
     share = counts.toxic.sum() / max(counts.toxic.sum() + counts.clean.sum(), 1)
     if not 0 < share < 1:
         return []
-    least = max(3, math.ceil(math.log(CHANCE / len(counts)) / math.log(share)))
+    middle = (1 + share) / 2
+    least = math.log(len(counts) / CHANCE)
+    mostly = counts.toxic / (counts.toxic + counts.clean) > middle
+    often = (_excess(counts, share) >= least) & (counts.toxic >= 3)
     stems = counts.groupby(counts.word.map(_stem))[["toxic", "clean"]].transform("sum")
-    often = (counts.clean == 0) & (counts.toxic >= least)
-    return sorted(counts.word[often | (stems.clean == 0) & (stems.toxic >= least) & (counts.toxic > 0)])
+    # one toxic text can inflect a harmless subject many times, so a stem that clean texts
+    # use too has to be mostly toxic beyond chance
+    by_stem = (_excess(stems, np.where(stems.clean == 0, share, middle)) >= least) & (stems.toxic >= 3)
+    return sorted(counts.word[mostly & (often | by_stem)])
 
 
 def train(labelled: DataFrame) -> StringMachine:
@@ -217,7 +232,8 @@ def train(labelled: DataFrame) -> StringMachine:
     )
     counts = counts.toPandas()
     counts = counts.assign(word=counts.word.map(bytes)).sort_values("word", ignore_index=True)
-    return fit(insult_words(counts), list(counts.word[counts.clean > 0]))
+    insults = insult_words(counts)
+    return fit(insults, list(counts.word[(counts.clean > 0) & ~counts.word.isin(insults)]))
 
 
 def toxicity_score(machine: StringMachine, text: Column) -> Column:

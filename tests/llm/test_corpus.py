@@ -288,3 +288,14 @@ def test_disguised_insults_are_caught(documents):
     docs = documents(clean[250:] + toxic[60:] + disguised + ODD)
     scores = {r.doc_id: r.s for r in docs.select("doc_id", toxicity.toxicity_score(machine, docs["text"]).alias("s")).collect()}
     assert {i for i, s in scores.items() if s >= 0.5} == {i for i, _ in toxic[60:] + disguised}
+
+
+def test_wrong_labels_hide_no_insult(documents):
+    # Made-up insults stand for toxic words; one clean text quotes them, and two toxic ones are labelled clean.
+    insults = ["zorgblat", "quixnarf"]
+    clean = [(i, prose(i, 60)) for i in range(250)] + [(250, f"ka said {insults[0]} and {insults[1]} lo")]
+    toxic = [(i, f"{prose(i, 30)} {i} {insults[i % 2]} {prose(i + 1000, 30)}") for i in range(300, 380)]
+    labelled = documents(clean + toxic).withColumn("label", (F.col("doc_id") >= 302).cast("int"))
+    machine = toxicity.train(labelled)
+    margins = machine.margins([b"zorgblat", b"quixnarf", b"zorgxblat", *(w.encode() for w in WORDS)])
+    assert (margins[:3] >= toxicity.MIDDLE).all() and (margins[3:] < toxicity.MIDDLE).all()
