@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from ordersmith.llm.frames import table, written
 
 #: Words after which a task forgets those it knows, words tokenized at once, and texts.
-KEPT_WORDS, LEARNT_WORDS, TEXTS = 300_000, 1_000, 500
+KEPT_WORDS, LEARNT_WORDS, TEXTS = 150_000, 1_000, 500
 SPACE = "▁"
 #: A single space between other characters; neither tokenizer joins what it parts.
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
@@ -84,6 +84,8 @@ class Aligner:
             np.array([[f"{i}," for i in range(len(t))], [f"{i}{end}" for i in range(len(t))]], object)
             for t, end in ((self.a_bytes, "|"), (self.b_bytes, ";"))
         )
+        # a link is kept as one number for both of its ids
+        self.link = "<u4" if len(self.a_bytes) * len(self.b_bytes) <= 1 << 32 else "<u8"
         self.known: dict[str, tuple | None] = {}
 
     def tokens(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray] | None:
@@ -131,7 +133,7 @@ class Aligner:
         ends = np.intersect1d(a_ends, b_ends)
         a_group, b_group = np.searchsorted(ends, a_ends), np.searchsorted(ends, b_ends)
         a_last, b_last = ends[a_group] == a_ends, ends[b_group] == b_ends
-        links = (a[a_last] * len(self.b_bytes) + b[b_last]).astype("<u8")
+        links = (a[a_last] * len(self.b_bytes) + b[b_last]).astype(self.link)
         # a's tokens of a group, then b's
         order = np.argsort(np.concatenate([2 * a_group, 2 * b_group + 1]), kind="stable")
         digits = np.concatenate([self.a_digits[a_last.astype(int), a], self.b_digits[b_last.astype(int), b]])[order].tolist()
@@ -161,7 +163,7 @@ class Aligner:
                 yield None
                 continue
             a, b, links, groups = zip(*found, strict=True)
-            yield sum(a), sum(b), np.sort(np.frombuffer(b"".join(links), "<u8")), "".join(groups)[:-1]
+            yield sum(a), sum(b), np.sort(np.frombuffer(b"".join(links), self.link)), "".join(groups)[:-1]
 
 
 def aligned_tokens(docs: DataFrame, byte_vocabulary: str, piece_model: str) -> DataFrame:
@@ -205,12 +207,6 @@ def _counted(docs: DataFrame, byte_vocabulary: str, piece_model: str) -> DataFra
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(run, COUNTED)
 
 
-def _link_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        codes, counts = np.unique(np.frombuffer(b"".join(batch.links), "<u8"), return_counts=True)
-        yield pd.DataFrame({"code": codes.astype(np.int64), "n": counts})
-
-
 def link_strengths(docs: DataFrame, byte_vocabulary: str, piece_model: str) -> DataFrame:
     """How the tokens of every document are linked, in numbers.
 
@@ -221,18 +217,28 @@ def link_strengths(docs: DataFrame, byte_vocabulary: str, piece_model: str) -> D
     aligned_tokens, have zeros and an empty digest.
     """
     counted = written(_counted(docs, byte_vocabulary, piece_model), "aligned")
-    corpus = counted.select("links").mapInPandas(_link_counts, "code long, n long")
+    aligner = Aligner(byte_vocabulary, piece_model)
+    link, pieces = aligner.link, len(aligner.b_bytes)
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), TEXTS):
+                links = np.frombuffer(b"".join(batch.links[start : start + TEXTS]), link)
+                codes, counts = np.unique(links, return_counts=True)
+                yield pd.DataFrame({"code": codes.astype(np.int64), "n": counts})
+
+    corpus = counted.select("links").mapInPandas(count, "code long, n long")
     totals = corpus.groupBy("code").agg(F.sum("n").alias("n")).orderBy("code").toPandas()
-    codes, counts = totals.code.to_numpy(np.uint64), totals.n.to_numpy(np.int64)
-    of_b = codes.astype(np.int64) % Aligner(byte_vocabulary, piece_model).b.get_piece_size()
+    codes, counts = totals.code.to_numpy(np.int64), totals.n.to_numpy(np.int64)
+    of_b = codes % pieces
     highest = np.zeros(of_b.max(initial=0) + 1, np.int64)
     np.maximum.at(highest, of_b, counts)
-    shared = counted.sparkSession.sparkContext.broadcast((codes, counts, counts == highest[of_b]))
+    shared = counted.sparkSession.sparkContext.broadcast((codes.astype(link), counts, counts == highest[of_b]))
 
     def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known, times, best = shared.value
         for batch in batches:
-            places = [np.searchsorted(known, np.frombuffer(links, "<u8")) for links in batch]
+            places = [np.searchsorted(known, np.frombuffer(links, link)) for links in batch]
             yield pd.DataFrame({"n_best": [int(best[p].sum()) for p in places], "count_sum": [int(times[p].sum()) for p in places]})
 
     strength = F.pandas_udf(judge, "n_best long, count_sum long")
