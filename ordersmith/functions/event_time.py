@@ -61,3 +61,9 @@ def event_time(text: Column) -> Column:
 def utc_date(ts: Column) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_hour(time: Column) -> Column:
+    """Start of the UTC hour that holds a timestamp, whatever the session's time zone."""
+    return F.timestamp_micros(F.unix_micros(time) - F.pmod(F.unix_micros(time), F.lit(3_600_000_000)))
+

@@ -158,10 +158,15 @@ def _reason(options: OrderOptions) -> Column:
         | ~is_type("order_address", "STRING")
         | addr.unsplittable_three_part(address_text)
     )
+    no_address = ~pl.is_present(address)
+    if options.forgive_unreadable:
+        bad_name = pl.is_value(name) & ~is_type("customer_name", "STRING")
+        bad_address = pl.is_value(address) & ~is_type("order_address", "STRING")
+        no_address = F.lit(False)
     items_not_list = pl.is_present(order_items) & (
         pl.is_json_null(order_items) | pl.as_variant_array(order_items).isNull()
     )
-    routed = is_type("order_currency", "STRING") & pl.as_string(currency).isin(*ROUTED_CURRENCIES)
+    routed = is_type("order_currency", "STRING") & pl.as_string(currency).isin(*options.currency_tables)
     missing = ~pl.is_present(currency) | (~pl.is_present(ip) & routed)
     if options.stock_updates:
         missing = missing | ~pl.is_present(order_id) | ~pl.is_present(order_items)
@@ -179,7 +184,7 @@ def _reason(options: OrderOptions) -> Column:
         reason = reason.when(~pl.is_present(ctime), F.lit("missing_customer_time"))
     return (
         reason.when(bad_name, F.lit("bad_name"))
-        .when(~pl.is_present(address), F.lit("missing_address"))
+        .when(no_address, F.lit("missing_address"))
         .when(bad_address, F.lit("bad_address"))
         .when(items_not_list | F.coalesce(F.col("_items_bad"), F.lit(False)), F.lit("bad_items"))
         .when(missing, F.lit("missing_field"))

@@ -13,17 +13,17 @@ def filter_currency(orders: DataFrame, code: str) -> DataFrame:
     return orders.where(F.col("order_currency") == F.lit(code))
 
 
-def target_table(currency: Column) -> Column:
+def target_table(currency: Column, tables: dict[str, str] = CURRENCY_TABLES) -> Column:
     """The payment table an order goes to, NULL for every other currency."""
-    expr = None
-    for code, table in CURRENCY_TABLES.items():
-        expr = (F.when if expr is None else expr.when)(currency == F.lit(code), F.lit(table))
+    expr = F.lit(None).cast("string")
+    for code, table in tables.items():
+        expr = F.when(currency == F.lit(code), F.lit(table)).otherwise(expr)
     return expr
 
 
-def route_by_currency(orders: DataFrame) -> DataFrame:
+def route_by_currency(orders: DataFrame, tables: dict[str, str] = CURRENCY_TABLES) -> DataFrame:
     """Add ``target``, the payment table of each order (NULL when unrouted)."""
-    return orders.withColumn("target", target_table(F.col("order_currency")))
+    return orders.withColumn("target", target_table(F.col("order_currency"), tables))
 
 
 def unrouted(orders: DataFrame) -> DataFrame:

@@ -6,9 +6,9 @@ stock update per accepted order. The variants differ only in these switches.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-# The currencies that have a payment-history table, and the table names.
+# The currencies that usually have a payment-history table, and the table names.
 CURRENCY_TABLES = {
     "USD": "usd_order_payment_history",
     "EUR": "eur_order_payment_history",
@@ -25,12 +25,17 @@ class OrderOptions:
     require_customer_time: reject payloads without a customer_time key, then drop it.
     stock_updates: publish one stock update per accepted order; this also makes
         order_id and order_items required on every accepted order.
+    forgive_unreadable: accept orders whose name or address is missing or cannot be split.
+    currency_tables: the payment table of each currency code; codes match exactly, and orders
+        in any other currency reach no table.
     """
 
     round_total: bool = True
     include_charges: bool = False
     require_customer_time: bool = False
     stock_updates: bool = True
+    forgive_unreadable: bool = False
+    currency_tables: dict[str, str] = field(default_factory=lambda: dict(CURRENCY_TABLES), hash=False)
 
 
 CANONICAL = OrderOptions()

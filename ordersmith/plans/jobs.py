@@ -9,6 +9,7 @@ the rows of the three payment tables with ``target`` naming the table.
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ from ordersmith.streaming.compaction import compact_payment_tables
 from ordersmith.streaming.order_job import (
     OrderJobConfig,
     payment_tables,
+    read_config,
     read_payment_history,
     run_order_job,
     stream_id,
@@ -50,6 +52,35 @@ def order_processing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_payment_history(spark, run_job(spark, tables_dir, CANONICAL, "order_processing_job"))
 
 
+#: Where the configured job reads and writes, but for the folders of a run.
+SIX_CURRENCIES = """{
+  "source_format": "parquet",
+  "source_options": {"recursiveFileLookup": "false"},
+  "stock_format": "json",
+  "stock_options": {"compression": "gzip"},
+  "options": {"currency_tables": {
+    "USD": "usd_order_payment_history",
+    "EUR": "eur_order_payment_history",
+    "GBP": "gbp_order_payment_history",
+    "JPY": "jpy_order_payment_history",
+    "CAD": "cad_order_payment_history",
+    "CHF": "chf_order_payment_history"
+  }}
+}"""
+
+
+def configured_order_job(spark: SparkSession, tables_dir: str, settings: str = SIX_CURRENCIES) -> DataFrame:
+    """The canonical job with source, payment tables and stock-update sink taken from a
+    JSON configuration, by default with tables for three more currencies."""
+    root = run_dir(spark, "configured_order_job")
+    fields = {"source": table_path(tables_dir, "order_messages"), "output_root": root} | json.loads(settings)
+    if fields.get("stock_format"):
+        fields["stock_options"] = {"path": f"{root}/stock_messages"} | fields.get("stock_options", {})
+    config = read_config(json.dumps(fields))
+    run_order_job(spark, config)
+    return read_payment_history(spark, config)
+
+
 def payment_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payments only: customer_time required then dropped, unrounded totals, no stock updates."""
     return read_payment_history(spark, run_job(spark, tables_dir, PAYMENTS_ONLY, "payment_history_job"))

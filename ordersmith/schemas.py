@@ -135,3 +135,13 @@ ITEM_CATALOG = StructType(
         StructField("discontinued", BooleanType(), False),
     ]
 )
+
+# The rows found in the payment tables: which message each was written from, and when.
+PAYMENT_ROWS = StructType(
+    [
+        StructField("message_id", LongType(), False),
+        StructField("target", StringType(), False),
+        StructField("publish_time", TimestampType(), False),
+        StructField("committed_at", TimestampType(), False),
+    ]
+)

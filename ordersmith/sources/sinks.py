@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import threading
 from collections import defaultdict
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from ordersmith import schemas
 from ordersmith.options import CURRENCY_TABLES
+from ordersmith.session import run_dir
 from ordersmith.sources import files
 
 BATCH_KEY = "batch_key"
@@ -41,6 +43,14 @@ def write_batch(df: DataFrame, path: str, batch_key: str, fmt: str = "parquet")
     )
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The rows written to a folder of their own and read back: computed once, however
+    often they are used, and safe from lost executors."""
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ensure_folder_table(spark: SparkSession, path: str, schema: StructType) -> None:
     """Create an empty table folder with the schema if nothing is there yet."""
     if files.exists(spark, path):
@@ -69,7 +79,7 @@ def _sql_schema(schema: StructType) -> str:
 
 
 class PaymentTables:
-    """The three payment-history tables of one job under ``root``.
+    """The payment-history tables of one job under ``root``, usually three.
 
     With ``database`` set, each table is also a catalog table whose location
     is the folder currently holding its rows. ``names`` gives tables other names
@@ -77,12 +87,18 @@ class PaymentTables:
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, database: str | None = None, names: dict[str, str] | None = None
+        self,
+        spark: SparkSession,
+        root: str,
+        database: str | None = None,
+        names: dict[str, str] | None = None,
+        tables: Iterable[str] = CURRENCY_TABLES.values(),
     ):
         self.spark = spark
         self.root = root
         self.database = database
         self.names = names or {}
+        self.tables = tuple(dict.fromkeys(tables))
 
     def name(self, table: str) -> str:
         return f"`{self.database}`.`{self.names.get(table, table)}`"
@@ -99,7 +115,7 @@ class PaymentTables:
     def create_if_missing(self) -> None:
         if self.database:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
-        for table in CURRENCY_TABLES.values():
+        for table in self.tables:
             path = self.folder(table)
             ensure_folder_table(self.spark, path, schemas.PAYMENT_HISTORY)
             if self.database:
@@ -126,9 +142,9 @@ class PaymentTables:
         return read_folder(self.spark, self.location(table), schemas.PAYMENT_HISTORY)
 
     def read_all(self) -> DataFrame:
-        """Rows of all three tables, ``target`` naming each row's table."""
+        """Rows of all tables, ``target`` naming each row's table."""
         out = None
-        for table in CURRENCY_TABLES.values():
+        for table in self.tables:
             part = self.read(table).select(F.lit(table).alias("target"), *schemas.PAYMENT_COLUMNS)
             out = part if out is None else out.unionByName(part)
         return out

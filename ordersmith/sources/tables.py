@@ -25,6 +25,7 @@ TABLE_SCHEMAS = {
     "stock_messages": schemas.STOCK_MESSAGES,
     "order_archive": schemas.ORDER_ARCHIVE,
     "item_catalog": schemas.ITEM_CATALOG,
+    "payment_rows": schemas.PAYMENT_ROWS,
 }
 
 
@@ -55,6 +56,10 @@ def read_order_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "order_archive")
 
 
+def read_payment_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "payment_rows")
+
+
 def read_item_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "item_catalog")
 

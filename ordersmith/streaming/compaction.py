@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ordersmith import schemas
-from ordersmith.options import CURRENCY_TABLES
 from ordersmith.sources import files, sinks
 
 DEFAULT_TARGET_FILE_BYTES = 256 * 1024 * 1024
@@ -76,4 +75,4 @@ def compact_payment_tables(
     if not tables.database:
         raise ValueError("compaction swaps catalog locations; give the tables a database")
     committed = committed_batches(tables, checkpoint, stream)
-    return {t: compact_table(tables, t, committed, target_file_bytes) for t in CURRENCY_TABLES.values()}
+    return {t: compact_table(tables, t, committed, target_file_bytes) for t in tables.tables}

@@ -15,6 +15,7 @@ recognised after any delay and no first delivery is treated as late.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
@@ -24,10 +25,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ordersmith import schemas
 from ordersmith.operators import decode, enrich, routing, stock
-from ordersmith.options import CANONICAL, CURRENCY_TABLES, OrderOptions
+from ordersmith.options import CANONICAL, OrderOptions
 from ordersmith.sources import files, sinks
-from ordersmith.sources.tables import DEFAULT_FILES_PER_TRIGGER, read_order_message_stream
+from ordersmith.sources.tables import DEFAULT_FILES_PER_TRIGGER, read_stream
 from ordersmith.streaming.dedup import drop_redeliveries
 
 SinkHook = Callable[[str, str], None]
@@ -38,6 +40,7 @@ class OrderJobConfig:
     """Where the job reads and writes.
 
     source: folder (or file) of landed order messages.
+    source_format, source_options: how Spark reads the source, if it isn't Parquet.
     output_root: folder holding the payment tables, the stock-update topic,
         the quarantine and the checkpoint.
     database: also register the payment tables in this catalog database.
@@ -56,6 +59,8 @@ class OrderJobConfig:
     database: str | None = None
     checkpoint_location: str | None = None
     table_names: dict[str, str] = field(default_factory=dict)
+    source_format: str = "parquet"
+    source_options: dict[str, str] = field(default_factory=dict)
     stock_format: str | None = None
     stock_options: dict[str, str] = field(default_factory=dict)
 
@@ -77,7 +82,15 @@ class OrderJobConfig:
 
 
 def payment_tables(spark: SparkSession, config: OrderJobConfig) -> sinks.PaymentTables:
-    return sinks.PaymentTables(spark, config.tables_root, config.database, config.table_names)
+    tables = config.options.currency_tables.values()
+    return sinks.PaymentTables(spark, config.tables_root, config.database, config.table_names, tables)
+
+
+def read_config(text: str) -> OrderJobConfig:
+    """The job's configuration from a JSON object with the fields of ``OrderJobConfig``;
+    its ``options`` are an object with those of ``OrderOptions``. Unknown fields are an error."""
+    fields = json.loads(text)
+    return OrderJobConfig(**fields | {"options": OrderOptions(**fields.get("options", {}))})
 
 
 def process_orders(
@@ -110,8 +123,8 @@ def process_orders(
         if options.require_customer_time:
             # The payments-only variants require the key, then drop it unread.
             accepted = accepted.drop("customer_time")
-        routed = enrich.enrich_orders(routing.route_by_currency(accepted), options)
-        for table in CURRENCY_TABLES.values():
+        routed = enrich.enrich_orders(routing.route_by_currency(accepted, options.currency_tables), options)
+        for table in tables.tables:
             tables.write(table, routed.where(F.col("target") == table), batch_key)
             if on_sink_written:
                 on_sink_written(table, batch_key)
@@ -161,9 +174,15 @@ def start_order_job(
     such as a message bus, with columns message_id, publish_time, ordering_key and value."""
     payment_tables(spark, config).create_if_missing()
     sid = stream_id(spark, config.checkpoint)
-    messages = drop_redeliveries(
-        messages or read_order_message_stream(spark, config.source, config.max_files_per_trigger)
+    messages = messages or read_stream(
+        spark,
+        config.source,
+        schemas.ORDER_MESSAGES,
+        config.max_files_per_trigger,
+        config.source_format,
+        config.source_options,
     )
+    messages = drop_redeliveries(messages)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         process_orders(
