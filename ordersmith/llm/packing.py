@@ -10,7 +10,7 @@ of a partition go into windows of smaller powers of two, so no window needs padd
 
 from __future__ import annotations
 
-import base64
+import json
 import os
 import zlib
 from array import array
@@ -23,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordersmith.llm.alignment import byte_of_symbol
 from ordersmith.llm.frames import table
 
 WINDOW = 1024
@@ -45,21 +46,31 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 
 
 class ByteTokenizer:
-    """Ids of texts as little-endian unsigned 32-bit integers, from a file of merge ranks."""
+    """Ids of texts as little-endian unsigned 32-bit integers, from a byte-level vocabulary file.
+
+    An id is also the rank of its merge. Added tokens, such as the end of a text, are found in texts too.
+    """
 
     def __init__(self, path: str):
         from tiktoken import Encoding
 
-        with open(path, "rb") as lines:
-            ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
-        self._encoding = Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        with open(path, encoding="utf-8") as file:
+            stored = json.load(file)
+        added = {token["content"]: token["id"] for token in stored["added_tokens"]}
+        symbols = byte_of_symbol()
+        vocabulary = stored["model"]["vocab"].items()
+        ranks = {bytes(symbols[c] for c in token): i for token, i in vocabulary if token not in added}
+        self._encoding = Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
     def encode(self, text: str) -> bytes:
-        return self._encoding.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
+        return self._encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
 
 
 class Packer:
-    """Packs pieces (document, start, ids) into the windows of their tiers."""
+    """Packs pieces of documents into the windows of their tiers.
+
+    A piece is (doc_id, start, length, its own ids, tokens of its document).
+    """
 
     def __init__(self, first_sequence: int):
         self.first = first_sequence
@@ -75,9 +86,9 @@ class Packer:
         total = len(ids) // 4
         whole = total - total % WINDOW
         for start in range(0, whole, WINDOW):
-            self._close([(doc_id, start, WINDOW, ids, total)], WINDOW)
+            self._close([(doc_id, start, WINDOW, ids[4 * start : 4 * (start + WINDOW)], total)], WINDOW)
         if whole < total:
-            self._wait((doc_id, whole, total - whole, ids, total))
+            self._wait((doc_id, whole, total - whole, ids[4 * whole :], total))
 
     def _wait(self, piece: tuple) -> None:
         length, total = piece[2], piece[4]
@@ -108,15 +119,14 @@ class Packer:
         longer = range(room + 1, WINDOW + 1)
         pieces = next(kind[n] for kind in (self.rests, self.whole) for n in longer if kind[n])
         doc_id, start, length, ids, total = self._pop(pieces)
-        self._wait((doc_id, start + room, length - room, ids, total))
-        return doc_id, start, room, ids, total
+        self._wait((doc_id, start + room, length - room, ids[4 * room :], total))
+        return doc_id, start, room, ids[: 4 * room], total
 
     def _close(self, pieces: list[tuple], window: int) -> None:
         sequence, offset = self.first + len(self.tiers), 0
         tier = TIERS[bisect_left(TIERS, window)]
         for doc_id, start, length, ids, total in pieces:
-            crc = zlib.crc32(memoryview(ids)[4 * start : 4 * (start + length)])
-            self.rows.append((doc_id, start, length, crc, total, sequence, offset, tier))
+            self.rows.append((doc_id, start, length, zlib.crc32(ids), total, sequence, offset, tier))
             offset += length
         self.tiers.append(tier)
 
@@ -187,4 +197,4 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(docs: DataFrame) -> DataFrame:
     """docs packed with the byte-level vocabulary of the folder in TOKENIZER_DIR."""
-    return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))

@@ -130,7 +130,6 @@ def test_packing_puts_each_token_in_one_place(documents):
 
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     texts = [(i, prose(i, 3 + 37 * i)) for i in range(40)] + ODD[1:] + [(50, "a   b \n\n  c<|endoftext|>it's 12!? ")]
     pieces = packing.packed_documents(documents(texts)).toPandas()
     for i, text in texts:
@@ -146,6 +145,18 @@ def test_packing_puts_each_token_in_one_place(documents):
         assert fill <= packing.WINDOW and fill & (fill - 1) == 0
 
 
+def test_waiting_pieces_hold_their_own_ids_alone():
+    packer = packing.Packer(0)
+    for doc_id in range(300):
+        packer.add(doc_id, bytes(4 * 20_500))
+    waiting = [piece for kind in (packer.whole, packer.rests) for pieces in kind for piece in pieces]
+    assert len(waiting) == 300
+    assert sum(len(ids) for _, _, _, ids, _ in waiting) == 4 * 300 * (20_500 % packing.WINDOW)
+    packer.pack(0)
+    pieces = pd.concat(packer.leave())
+    assert pieces.length.sum() == 300 * 20_500
+
+
 def test_each_tier_has_windows_of_its_length():
     packer = packing.Packer(7 << 32)
     numbers = random.Random(5)
