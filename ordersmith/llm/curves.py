@@ -4,7 +4,9 @@ Vectors are projected to a few dimensions, shifted, and put in the order of a Hi
 that near ones tend to have near keys. Several curves, each with a projection and shift of
 its own, make up for the places where one curve parts neighbours. Spark range-partitions
 every order into blocks. A query is compared with all vectors of its own block and of
-those around it, on every curve, and the best of all curves are kept.
+those around it, on every curve, and the best of all curves are kept. The window widens in
+steps, each twice as wide as the one before, and a block sends on only vectors that
+beat the best ones so far, so that what is merged hardly grows with the window.
 
 How many blocks around its own a query needs depends on the data: little where vectors
 cluster, nearly all where they point everywhere alike. It is measured: a bounded sample
@@ -114,7 +116,9 @@ def _matrix(column: pd.Series) -> np.ndarray:
 
 
 def best(queries: pd.DataFrame, candidates: pd.DataFrame, k: int) -> pd.DataFrame:
-    """The k best candidates of each query but itself, ties to the smaller vec_id."""
+    """The k best candidates of each query but itself, ties to the smaller vec_id. Queries may have
+    a score, least, that others found before surpass."""
+    floor = queries.least.fillna(-np.inf).to_numpy() if "least" in queries else np.full(len(queries), -np.inf)
     own, others = _matrix(queries.vector), _matrix(candidates.vector)
     ids, asked = candidates.vec_id.to_numpy(np.int64), queries.vec_id.to_numpy(np.int64)
     found = []
@@ -123,8 +127,10 @@ def best(queries: pd.DataFrame, candidates: pd.DataFrame, k: int) -> pd.DataFram
         scores[asked[start : start + 256, None] == ids] = -np.inf
         keep = min(k, len(ids))
         least = np.partition(scores, len(ids) - keep, axis=1)[:, len(ids) - keep]
+        least = np.maximum(least, floor[start : start + 256])
         # rounding depends on the place in the matrix: take what may tie, then score it alike
-        near = np.isfinite(scores) & (scores >= (least - 1e-9 * (1 + np.abs(least)))[:, None])
+        slack = np.where(np.isfinite(least), 1e-9 * (1 + np.abs(least)), 0)
+        near = np.isfinite(scores) & (scores >= (least - slack)[:, None])
         q, c = np.nonzero(near)
         exact = (own[start + q] * others[c]).sum(axis=1)
         order = np.lexsort((ids[c], -exact, q))
@@ -205,10 +211,27 @@ def nearest(
     sizes = placed.groupBy("asks").count()
     asked = {r.asks: r["count"] for r in sizes.collect()}.get(True, 0)
     blocks = placed.agg(F.max("block")).first()[0] + 1
-    parts = math.ceil(asked / blocks * (2 * reach + 1) / QUERY_BLOCK) or 1
-    around = F.explode(F.sequence(F.col("block") - reach, F.col("block") + reach)).alias("block")
+    found, low = None, 0
+    while low <= reach:
+        high = min(max(2 * low - 1, low), reach)
+        ring = [n for n in range(-high, high + 1) if abs(n) >= low]
+        parts = math.ceil(asked / blocks * len(ring) / QUERY_BLOCK) or 1
+        more = _ring(placed, found, ring, blocks, parts, k)
+        merged = (more if found is None else more.union(found.select("query_id", "vec_id", "score"))).distinct()
+        found = written(ranked(merged, k), "curve-neighbours")
+        low = high + 1
+    return found
+
+
+def _ring(placed: DataFrame, found: DataFrame | None, ring: list[int], blocks: int, parts: int, k: int) -> DataFrame:
+    """The best of the blocks this far from each query's own that may be among the k best of all."""
     part: Column = F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int").alias("part")
-    asking = placed.where("asks").select("vec_id", "vector", "curve", part, around)
+    around = F.explode(F.array(*[F.col("block") + n for n in ring])).alias("block")
+    asks = placed.where("asks").withColumn("least", F.lit(None).cast("double"))
+    if found is not None:
+        kth = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), "score")
+        asks = placed.where("asks").join(kth, "vec_id", "left").withColumnRenamed("score", "least")
+    asking = asks.select("vec_id", "vector", "least", "curve", part, around)
     asking = asking.where((F.col("block") >= 0) & (F.col("block") < blocks))
     every = F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part")
     offered = placed.where("not asks").select("vec_id", "vector", "curve", "block", every)
@@ -217,8 +240,7 @@ def nearest(
         return best(left, right, k) if len(left) and len(right) else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
     keys = ["curve", "block", "part"]
-    found = asking.groupBy(keys).cogroup(offered.groupBy(keys)).applyInPandas(compare, FOUND)
-    return ranked(found.distinct(), k)
+    return asking.groupBy(keys).cogroup(offered.groupBy(keys)).applyInPandas(compare, FOUND)
 
 
 def neighbours_by_product(spark: SparkSession, folder: str) -> DataFrame:
