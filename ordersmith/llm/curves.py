@@ -232,7 +232,8 @@ def _ring(placed: DataFrame, found: DataFrame | None, ring: list[int], blocks: i
         kth = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), "score")
         asks = placed.where("asks").join(kth, "vec_id", "left").withColumnRenamed("score", "least")
     asking = asks.select("vec_id", "vector", "least", "curve", part, around)
-    asking = asking.where((F.col("block") >= 0) & (F.col("block") < blocks))
+    # both sides come from one table: new columns tell them apart
+    asking = asking.where((F.col("block") >= 0) & (F.col("block") < blocks)).toDF(*asking.columns)
     every = F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part")
     offered = placed.where("not asks").select("vec_id", "vector", "curve", "block", every)
 
