@@ -28,9 +28,10 @@ from pyspark.sql.streaming import StreamingQuery
 from ordersmith import schemas
 from ordersmith.operators import decode, enrich, routing, stock
 from ordersmith.options import CANONICAL, OrderOptions
+from ordersmith.session import settings
 from ordersmith.sources import files, sinks
 from ordersmith.sources.tables import DEFAULT_FILES_PER_TRIGGER, read_stream
-from ordersmith.streaming.dedup import drop_redeliveries
+from ordersmith.streaming.dedup import DISK_STATE, drop_redeliveries
 
 SinkHook = Callable[[str, str], None]
 
@@ -195,7 +196,8 @@ def start_order_job(
         .foreachBatch(each_batch)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    with settings(spark, DISK_STATE):
+        return writer.start()
 
 
 def run_order_job(spark: SparkSession, config: OrderJobConfig, **kwargs) -> None:
