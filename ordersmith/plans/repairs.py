@@ -6,7 +6,7 @@ Recovery takes quarantined messages up again once their payload can be put right
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersmith.functions import names
@@ -93,7 +93,7 @@ NUMBERS_AS_TEXT = {"order_id": INTEGER, "id": INTEGER, "price": NUMBER}
 RECOVERY = OrderOptions(forgive_unreadable=True)
 
 
-def repaired_payload(text: F.Column) -> F.Column:
+def repaired_payload(text: Column) -> Column:
     """JSON text without a leading byte-order mark, and with numbers in place of their text."""
     text = F.regexp_replace(text, f"^{BOM}", "")
     for key, number in NUMBERS_AS_TEXT.items():
