@@ -29,11 +29,17 @@ from ordersmith.llm.frames import table
 from ordersmith.llm.labels import judged, training_documents
 
 ORDER, SPAN, GAP_FACTOR = 3, 6, 0.6
-LETTERS = 32
+#: Letters are numbered below LETTERS: a to z, then where a word starts and ends, then all others.
+LETTERS = 48
+START, END, OTHERS = 27, 28, 29
 #: Longer words are scored in pieces of WIDTH letters that overlap by half.
 WIDTH = 24
 LANDMARKS = 160
 CLEAN_WORDS = 15_000
+#: Sightings of a clean word that count in training at most.
+MOST_SEEN = 50
+#: Clean words, the worst first, that are added where the machine still takes them for insults.
+CORRECTIONS = 2_000
 PENALTY = 10.0
 #: The score is 0.5 at MIDDLE; insults in training lie at 1 or more, clean words at -1 or less.
 STEEPNESS, MIDDLE = 6.0, 0.4
@@ -65,11 +71,15 @@ def pieces_of(text: str | None) -> set[bytes]:
     return found
 
 
+def _letter(c: str) -> int:
+    return ord(c) - 96 if "a" <= c <= "z" else OTHERS + ord(c) % (LETTERS - OTHERS)
+
+
 def _codes(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Letters as numbers below LETTERS, 0 behind the end, and the word of each row."""
     rows, owner = [], []
     for i, word in enumerate(words):
-        letters = [ord(c) - 96 if "a" <= c <= "z" else 27 + ord(c) % 5 for c in word.decode("utf-8", "replace")]
+        letters = [START, *map(_letter, word.decode("utf-8", "replace")), END]
         for at in range(0, max(len(letters) - WIDTH // 2, 1), WIDTH // 2):
             rows.append(bytes(letters[at : at + WIDTH]).ljust(WIDTH + SPAN, b"\0"))
             owner.append(i)
@@ -144,8 +154,10 @@ def _with_insertions(words: list[bytes], random: np.random.Generator) -> list[by
     return [w[:c] + bytes([97 + int(random.integers(26))]) + w[c:] for w, c in zip(words, cut, strict=True)]
 
 
-def fit(insults: list[bytes], clean: list[bytes]) -> StringMachine:
-    """A squared-hinge machine; clean words that it takes for insults join its training."""
+def fit(insults: list[bytes], seen: dict[bytes, int]) -> StringMachine:
+    """A squared-hinge machine. seen holds clean words and how often each was met, which is
+    what an error on it costs; those that the machine takes for insults join its training."""
+    clean = list(seen)
     random = np.random.default_rng(1)
     if not insults or not clean:
         return StringMachine(np.zeros(LETTERS**ORDER), -1.0)
@@ -158,13 +170,15 @@ def fit(insults: list[bytes], clean: list[bytes]) -> StringMachine:
     landmarks = Landmarks([insults[i] for i in by_stem[: LANDMARKS // 2]] + pick(clean, LANDMARKS // 2))
     toxic = insults + _with_insertions(insults, random)
     rare = (1 / stems.map(stems.value_counts()).to_numpy()).tolist() * 2
-    chosen = landmarks.features(pick(clean, CLEAN_WORDS))
+    others = pick(clean, CLEAN_WORDS)
+    chosen = landmarks.features(others)
     positive = landmarks.features(toxic)
     for _ in range(3):
         inputs = np.vstack([positive, chosen])
         inputs = np.hstack([inputs, np.ones((len(inputs), 1))])
         sign = np.repeat([1.0, -1.0], [len(toxic), len(chosen)])
-        cost = PENALTY * np.concatenate([np.array(rare) * len(chosen) / sum(rare) / 10, np.ones(len(chosen))])
+        harm = np.array([min(seen[w], MOST_SEEN) for w in others], float)
+        cost = PENALTY * np.concatenate([np.array(rare) * len(chosen) / sum(rare) / 10, harm])
         weights = np.zeros(inputs.shape[1])
         for _ in range(25):
             active = sign * (inputs @ weights) < 1
@@ -175,9 +189,10 @@ def fit(insults: list[bytes], clean: list[bytes]) -> StringMachine:
             weights = new
         machine = StringMachine(landmarks.table @ (landmarks.root @ weights[:-1]), float(weights[-1]))
         margin = machine.margins(clean)
-        wrong = [clean[i] for i in np.argsort(-margin)[:2000] if margin[i] > -0.5]
+        wrong = [clean[i] for i in np.argsort(-margin)[:CORRECTIONS] if margin[i] > -0.5]
         if not wrong:
             break
+        others += wrong
         chosen = np.vstack([chosen, landmarks.features(wrong)])
     return machine
 
@@ -233,7 +248,8 @@ def train(labelled: DataFrame) -> StringMachine:
     counts = counts.toPandas()
     counts = counts.assign(word=counts.word.map(bytes)).sort_values("word", ignore_index=True)
     insults = insult_words(counts)
-    return fit(insults, list(counts.word[(counts.clean > 0) & ~counts.word.isin(insults)]))
+    clean = counts[(counts.clean > 0) & ~counts.word.isin(insults)]
+    return fit(insults, dict(zip(clean.word, clean.clean.tolist(), strict=True)))
 
 
 def toxicity_score(machine: StringMachine, text: Column) -> Column:

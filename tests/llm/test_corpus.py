@@ -1,5 +1,6 @@
 """The corpus operators against plain Python on small rows made up for the tests."""
 
+import itertools
 import hashlib
 import os
 import random
@@ -288,6 +289,27 @@ def test_pairwise_interactions_by_the_sum_of_squares():
     assert np.isclose(margin, machine.weights[rows] @ values + sum(pairs))
 
 
+def test_kernel_sums_all_gapped_subsequences():
+    words = [b"stupid", b"stxupid", "dépit".encode(), b"to"]
+
+    def subsequences(word: bytes) -> dict[str, list[float]]:
+        marked, found = f"<{word.decode()}>", {}
+        for at in itertools.combinations(range(len(marked)), toxicity.ORDER):
+            if at[-1] - at[0] < toxicity.SPAN:
+                skipped = at[-1] - at[0] + 1 - toxicity.ORDER
+                found.setdefault("".join(marked[i] for i in at), []).append(toxicity.GAP_FACTOR**skipped)
+        return found
+
+    parts = [subsequences(w) for w in words]
+    norms = [sum(f * f for fs in p.values() for f in fs) ** 0.5 for p in parts]
+    naive = [
+        [sum(sum(p[s]) * sum(q[s]) for s in p.keys() & q.keys()) / n / m for q, m in zip(parts, norms, strict=True)]
+        for p, n in zip(parts, norms, strict=True)
+    ]
+    features = toxicity.Landmarks(words).features(words)
+    assert np.allclose(features @ features.T, naive, atol=1e-4)
+
+
 def test_disguised_insults_are_caught(documents):
     # Made-up insults stand for toxic words.
     insults = ["zorgblat", "quixnarf"]
