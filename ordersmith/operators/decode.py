@@ -207,6 +207,7 @@ def _decoded() -> list[Column]:
         pl.as_double(doc["cost_tax"]).alias("cost_tax"),
         # What the enrichment and profiles need beyond the declared columns.
         pl.is_present(doc["customer_name"]).alias("customer_name_present"),
+        pl.is_present(doc["customer_ip"]).alias("customer_ip_present"),
         F.coalesce(F.col("_item_ids"), F.array().cast("array<bigint>")).alias("items_list"),
         F.col("_item_price_sum").alias("item_price_sum"),
         types["customer_time"].alias("customer_time_json_type"),
