@@ -187,8 +187,10 @@ def fit(insults: list[bytes], seen: dict[bytes, int]) -> StringMachine:
             if np.allclose(new, weights, atol=1e-6):
                 break
             weights = new
-        machine = StringMachine(landmarks.table @ (landmarks.root @ weights[:-1]), float(weights[-1]))
-        margin = machine.margins(clean)
+        folded = landmarks.table @ (landmarks.root @ weights[:-1]).astype(np.float32)
+        machine = StringMachine(folded.astype(float), float(weights[-1]))
+        parts = [clean[at : at + CLEAN_WORDS] for at in range(0, len(clean), CLEAN_WORDS)]
+        margin = np.concatenate([machine.margins(part) for part in parts])
         wrong = [clean[i] for i in np.argsort(-margin)[:CORRECTIONS] if margin[i] > -0.5]
         if not wrong:
             break
