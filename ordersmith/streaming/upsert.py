@@ -7,7 +7,7 @@ a fixed number of hash buckets of order_id, each a partition of a catalog
 table. A batch of versions touches some buckets; only those are read, merged
 with the batch (newest wins), written to a new folder and swapped in with one
 ALTER TABLE ... PARTITION ... SET LOCATION each. The cost of a batch is
-therefore proportional to the buckets it touches, not to all orders ever seen,
+therefore that of the buckets it touches, which for a sizeable batch are all of them,
 and a reader sees every bucket either before or after the batch, never half a
 bucket. The three payment tables are views over the state. A replayed batch
 merges the same versions again, which leaves the state unchanged.
