@@ -90,6 +90,25 @@ def test_frequent_item_sets(spark, odd_dir, model_rows):
     assert got == brute_force_itemsets(baskets, need)
 
 
+def test_baskets_of_a_hot_item_stay_spread(spark, monkeypatch):
+    """Sets of up to five items are counted without shuffling the baskets by item."""
+    from ordersmith.operators.itemsets import frequent_itemsets
+
+    baskets = [frozenset({1} | {i for i in range(2, 9) if (n >> (i - 2)) & 1 or n % 3 == i % 3}) for n in range(60)]
+    frame = spark.createDataFrame([(n, sorted(b)) for n, b in enumerate(baskets)], "message_id long, items array<bigint>")
+    plans, checkpoint = [], type(frame).checkpoint
+
+    def noted(self, *args, **kwargs):
+        plans.append(self._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(self, *args, **kwargs)
+
+    monkeypatch.setattr(type(frame), "checkpoint", noted)
+    got = {tuple(r["items"]): r.orders for r in frequent_itemsets(spark, frame, 10).collect()}
+    want = brute_force_itemsets(baskets, 10)
+    assert got == want and max(map(len, want)) >= 5
+    assert plans and not any("hashpartitioning(item#" in plan for plan in plans)
+
+
 def test_linking_components(spark, odd_dir, model_rows):
     _, accepted = model_rows
     parent = {}
