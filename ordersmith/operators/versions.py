@@ -58,12 +58,11 @@ def newest_version(versions: DataFrame, key: str = "order_id") -> DataFrame:
     return newest_by(versions, key, version_order())
 
 
-def current_payment_rows(versions: DataFrame, options: OrderOptions = CANONICAL) -> DataFrame:
-    """Payment rows of the newest versions: the target table and six columns,
-    target NULL when the newest version routes nowhere (a tombstone), plus the
-    version columns so that later merges can compare."""
-    newest = newest_version(versions)
-    enriched = enrich.enrich_orders(routing.route_by_currency(newest), options)
+def payment_versions(versions: DataFrame, options: OrderOptions = CANONICAL) -> DataFrame:
+    """Payment rows of all versions: the target table and six columns, target NULL when
+    the version routes nowhere (a tombstone), plus the version columns by which
+    the newest is found. Payload and items, most of a version's bytes, end here."""
+    enriched = enrich.enrich_orders(routing.route_by_currency(versions), options)
     return enriched.select("target", *PAYMENT_COLUMNS, *VERSION_ORDER)
 
 

@@ -79,7 +79,10 @@ class UpsertTables:
             )
 
     def apply(self, incoming: DataFrame) -> None:
-        """Merge incoming current rows into the buckets they touch and swap those in."""
+        """Merge incoming versions into the buckets they touch and swap those in.
+
+        An order may have several versions among them: one aggregation finds the newest of
+        these and the current row."""
         spark = self.spark
         rows = incoming.select(*STATE.fieldNames()).withColumn("bucket", bucket_of(F.col("order_id"), self.buckets))
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
@@ -119,12 +122,12 @@ class UpsertTables:
 
 def archive_rows(archive: DataFrame, options: OrderOptions = CANONICAL) -> DataFrame:
     lines = decode.accepted(decode.classify_orders(archive_candidates(archive), options, "payload"))
-    return versions.current_payment_rows(versions.archive_versions(lines), options)
+    return versions.payment_versions(versions.archive_versions(lines), options)
 
 
 def live_rows(messages: DataFrame, options: OrderOptions = CANONICAL) -> DataFrame:
     accepted = decode.accepted(decode.classify_orders(messages, options))
-    return versions.current_payment_rows(versions.live_versions(accepted), options)
+    return versions.payment_versions(versions.live_versions(accepted), options)
 
 
 def run_upsert(

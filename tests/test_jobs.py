@@ -198,6 +198,20 @@ def test_upsert_replay_is_idempotent(spark, odd_dir):
     assert tables.read_all().count() == first and same_rows(tables.read_all(), once)
 
 
+def test_upsert_shuffles_versions_once_without_their_payload(spark, tables):
+    """Versions become payment rows where they are read; only the merge shuffles them."""
+    from ordersmith.sources.tables import read_order_messages
+    from ordersmith.streaming.upsert import STATE, live_rows
+
+    order = {"order_id": 1, "customer_name": "A B", "customer_ip": "x", "order_address": "a", "order_currency": "USD",
+             "order_items": []}
+    # Made-up versions of one order: the second moves it to a currency without a table.
+    rows = live_rows(read_order_messages(spark, tables([json.dumps(order), json.dumps(order | {"order_currency": "JPY"})])))
+    assert rows.columns == STATE.fieldNames()
+    assert sorted(r.target or "" for r in rows.collect()) == ["", "usd_order_payment_history"]
+    assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
 def test_new_stream_appends_to_existing_tables(spark, tables):
     def order(i, cur):
         return json.dumps({"order_id": i, "customer_name": "A B", "customer_ip": "x", "order_address": "a",
